@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import chat, markets, reports
+from shelfwise.plans import chat, ledger, markets, reports, sessions
 from shelfwise.sources.store import Store
 
 # Report parameters used when a job runs without explicit ones.
@@ -177,3 +177,25 @@ def filter_admin_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_sale_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Store(spark, tables_dir)
     return chat.check_sale_owner(s.chat_messages, s.market_payments)
+
+
+# --- chat sessions and the ledger they drive ------------------------------------
+
+def chat_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return sessions.chat_sessions(s.chat_messages, s.chat_admins, s.markets)
+
+
+def authorize_market_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return sessions.authorize_market_codes(s.chat_messages, s.chat_admins, s.markets)
+
+
+def market_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return ledger.market_ledger(s.chat_messages, s.chat_admins, s.markets)
+
+
+def register_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return ledger.register_markets(s.chat_messages, s.chat_admins, s.markets)

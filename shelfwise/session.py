@@ -56,3 +56,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/shelfwise-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, so several branches of a plan
+    read the result instead of recomputing it.
+
+    Uses a reliable checkpoint in the session's checkpoint folder (survives
+    lost executors).  Without a configured folder it falls back to a cached
+    copy, which Spark recomputes from lineage if an executor is lost.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    cached = df.persist()
+    cached.count()
+    return cached
