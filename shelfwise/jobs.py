@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.plans import chat, ledger, markets, reports, sessions
+from shelfwise.plans import chat, ingest, ledger, markets, reports, sessions
 from shelfwise.sources.store import Store
 
 # Report parameters used when a job runs without explicit ones.
@@ -199,3 +200,78 @@ def market_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Store(spark, tables_dir)
     return ledger.register_markets(s.chat_messages, s.chat_admins, s.markets)
+
+
+# --- loading landed reports -------------------------------------------------------
+
+DEFAULT_BACKFILL_AS_OF = dt.date(2025, 12, 31)
+
+
+def _documents(spark: SparkSession, tables_dir: str) -> tuple[Store, DataFrame]:
+    s = Store(spark, tables_dir)
+    return s, ingest.decode_documents(s.report_mails, s.portal_pages, s.shelves)
+
+
+def scan_mail_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.scan_mail_archive(Store(spark, tables_dir).report_mails)
+
+
+def filter_report_mail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return ingest.filter_report_mail(s.report_mails, s.shelves)
+
+
+def latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.latest_reports(Store(spark, tables_dir).report_mails, n=1)
+
+
+def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.classify_documents(_documents(spark, tables_dir)[1])
+
+
+def html_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.html_table_rows(_documents(spark, tables_dir)[1])
+
+
+def _mail_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("doc_id").alias("uid"), "pos", "shelf_id", "name", "count",
+                        "revenue", "date")
+
+
+def ingest_sectioned_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, _ = ingest.sectioned_lines(ingest.table_rows(_documents(spark, tables_dir)[1]))
+    return _mail_lines(lines)
+
+
+def ingest_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, _ = ingest.daily_lines(ingest.table_rows(_documents(spark, tables_dir)[1]))
+    return _mail_lines(lines)
+
+
+def ingest_portal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, _ = ingest.portal_lines(ingest.table_rows(_documents(spark, tables_dir)[1]))
+    return lines.select("doc_id", "pos", "shelf_id", "name", "count", "revenue", "date")
+
+
+def ingest_xlsx_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.xlsx_report(_documents(spark, tables_dir)[1])
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, rejects = ingest.parsed_lines(_documents(spark, tables_dir)[1])
+    return rejects.select(*ingest.REJECT_COLUMNS)
+
+
+def ingest_shelf_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, docs = _documents(spark, tables_dir)
+    return ingest.ingest_shelf_reports(docs, s.shelf_sales)
+
+
+def backfill_shelf_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, docs = _documents(spark, tables_dir)
+    return ingest.backfill_shelf_reports(docs, s.shelf_sales)
+
+
+def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return ingest.missing_report_days(s.shelves, s.portal_pages, DEFAULT_BACKFILL_AS_OF)
