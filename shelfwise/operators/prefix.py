@@ -47,3 +47,19 @@ def row_numbers(df: DataFrame, order_col: str, out_col: str,
     """Dense 1-based row numbers in ``order_col`` order (unique per key),
     computed without a single-task global window."""
     return running_sum(df, keys, order_col, F.lit(1).cast("long"), out_col, block_span)
+
+
+def ordered_row_numbers(df: DataFrame, block: Column, order_cols: Sequence[str],
+                        out_col: str) -> DataFrame:
+    """1-based row numbers over a composite order.  ``block`` must be a long
+    that never decreases along that order (for example a document id range);
+    rows are numbered within each block and offset by the row counts of all
+    earlier blocks, so no single task sees more than one block."""
+    tagged = df.withColumn("_blk", block)
+    counts = tagged.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_blk").orderBy(*order_cols)
+    return (tagged.withColumn("_local", F.row_number().over(within)).join(offsets, "_blk")
+            .withColumn(out_col, (F.col("_off") + F.col("_local")).cast("long"))
+            .drop("_blk", "_local", "_off"))

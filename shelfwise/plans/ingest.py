@@ -429,21 +429,32 @@ def _doc_order(docs: DataFrame) -> DataFrame:
     return docs.select("source", "doc_id", "shelf_id", "ord_ts")
 
 
-def drop_report_overlap(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def drop_report_overlap(lines: DataFrame, docs: DataFrame,
+                        prior_seen: DataFrame | None = None) -> DataFrame:
     """Per shop, documents in landing order (mail uid; page fetch time, id)
     contribute only lines dated after every earlier document's last line.
-    The window runs over one row per document, not over lines."""
+    The window runs over one row per document, not over lines.
+    ``prior_seen`` (``shelf_id, seen_through``) carries the last line date of
+    documents handled by earlier loads."""
     last = lines.groupBy("source", "doc_id", "shelf_id").agg(F.max("date").alias("_last"))
     order = Window.partitionBy("shelf_id").orderBy("source", "ord_ts", "doc_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     bounds = (last.join(_doc_order(docs), ["source", "doc_id", "shelf_id"])
-              .withColumn("_before", F.max("_last").over(order))
-              .select("source", "doc_id", "shelf_id", "_before"))
+              .withColumn("_before", F.max("_last").over(order)))
+    if prior_seen is not None:
+        bounds = (bounds.join(prior_seen, "shelf_id", "left")
+                  .withColumn("_before", F.greatest("_before", "seen_through")))
+    bounds = bounds.select("source", "doc_id", "shelf_id", "_before")
     return (lines.join(bounds, ["source", "doc_id", "shelf_id"])
             .where(F.col("_before").isNull() | (F.col("date") > F.col("_before")))
             .drop("_before"))
 
 
+def seen_through(lines: DataFrame) -> DataFrame:
+    """Per shop, the last line date of the documents parsed so far."""
+    return lines.groupBy("shelf_id").agg(F.max("date").alias("seen_through"))
+
+
 def apply_cursors(lines: DataFrame, sales: DataFrame) -> DataFrame:
     """Keep lines dated after their shop's cursor (latest committed date,
     2000-01-01 without one).  The cursor table has one row per shop."""

@@ -38,8 +38,22 @@ def ledger_messages(fold_rows: DataFrame) -> DataFrame:
                        *[c.alias(n) for n, c in parts.items()])
 
 
-def ledger_outcomes(ledger_msgs: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """Decide every ledger message and attach the live subtotals."""
+def ledger_outcomes(ledger_msgs: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN,
+                    prior_payments: DataFrame | None = None,
+                    prior_voided: DataFrame | None = None,
+                    prior_totals: DataFrame | None = None) -> DataFrame:
+    """Decide every ledger message and attach the live subtotals.
+
+    The ``prior_*`` frames carry the ledger of earlier messages when the
+    ledger is built incrementally: recorded payments (``payment_id, owner,
+    pay_market, pay_amount``), ids already voided (``payment_id``) and each
+    fair's live total so far (``ev_market, base``).
+    """
+    return _decide(ledger_msgs, block_span, prior_payments, prior_voided, prior_totals)[0]
+
+
+def _decide(ledger_msgs: DataFrame, block_span: int, prior_payments, prior_voided,
+            prior_totals):
     timing = (F.when(F.col("ts") < F.col("open_ts"), F.lit("early"))
               .when(F.col("ts") > F.col("close_ts"), F.lit("late")))
     m = ledger_msgs.withColumn("_timing", timing)
@@ -48,27 +62,34 @@ def ledger_outcomes(ledger_msgs: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN
     recorded = (m.where(in_window & (F.col("kind") == F.lit("sale")))
                 .select(F.col("seq").alias("payment_id"), F.col("chat_id").alias("owner"),
                         F.col("market_id").alias("pay_market"), F.col("amount").alias("pay_amount")))
+    known = recorded if prior_payments is None else recorded.unionByName(prior_payments)
     voids = m.where(in_window & (F.col("kind") == F.lit("void"))).select(
         "seq", "chat_id", F.col("void_id").alias("payment_id"))
-    matched = voids.join(recorded, "payment_id").where(F.col("payment_id") < F.col("seq"))
+    matched = voids.join(known, "payment_id").where(F.col("payment_id") < F.col("seq"))
+    if prior_voided is not None:
+        matched = matched.join(prior_voided, "payment_id", "left_anti")
     first_void = (matched.where(F.col("chat_id") == F.col("owner"))
                   .groupBy("payment_id").agg(F.min("seq").alias("voided_at")))
     decided = (matched.join(first_void, "payment_id", "left")
-               .select("seq", "payment_id", "pay_market", "pay_amount",
+               .select("seq", "chat_id", "payment_id", "pay_market", "pay_amount",
                        F.when(F.col("voided_at").isNotNull()
                               & (F.col("seq") > F.col("voided_at")), F.lit("not_found"))
                        .when(F.col("chat_id") != F.col("owner"), F.lit("not_owner"))
                        .otherwise(F.lit("voided")).alias("void_outcome")))
+    voided = decided.where(F.col("void_outcome") == F.lit("voided"))
 
     # Signed ledger events, keyed by the affected payment's own fair.
     events = (m.where(in_window & (F.col("kind") == F.lit("sale")))
               .select("seq", F.col("market_id").alias("ev_market"),
                       F.col("amount").alias("delta"))
-              .unionByName(decided.where(F.col("void_outcome") == F.lit("voided"))
-                           .select("seq", F.col("pay_market").alias("ev_market"),
-                                   (-F.col("pay_amount")).alias("delta"))))
+              .unionByName(voided.select("seq", F.col("pay_market").alias("ev_market"),
+                                         (-F.col("pay_amount")).alias("delta"))))
     totals = running_sum(events, ["ev_market"], "seq", F.coalesce("delta", F.lit(0)),
-                         "subtotal", block_span).select("seq", "subtotal")
+                         "subtotal", block_span)
+    if prior_totals is not None:
+        totals = (totals.join(prior_totals, "ev_market", "left")
+                  .withColumn("subtotal", F.col("subtotal") + F.coalesce("base", F.lit(0))))
+    totals = totals.select("seq", "subtotal")
 
     out = (m.join(decided.select("seq", "void_outcome"), "seq", "left")
            .join(totals, "seq", "left"))
@@ -79,10 +100,12 @@ def ledger_outcomes(ledger_msgs: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN
                .otherwise(F.coalesce("void_outcome", F.lit("not_found"))))
     payment_id = (F.when(in_window & (kind == F.lit("sale")), F.col("seq"))
                   .when(in_window & (kind == F.lit("void")), F.col("void_id")))
-    return out.select("seq", "chat_id", "market_id", "kind", outcome.alias("outcome"),
-                      payment_id.alias("payment_id"), "amount", "cash",
-                      F.when(outcome.isin("recorded", "voided"), F.col("subtotal"))
-                      .cast("long").alias("subtotal"))
+    ledger = out.select("seq", "chat_id", "market_id", "kind", outcome.alias("outcome"),
+                        payment_id.alias("payment_id"), "amount", "cash",
+                        F.when(outcome.isin("recorded", "voided"), F.col("subtotal"))
+                        .cast("long").alias("subtotal"))
+    tombstones = voided.select("seq", "chat_id", F.col("payment_id").alias("sale_id"))
+    return ledger, recorded, tombstones, events
 
 
 def market_ledger(messages: DataFrame, admins: DataFrame, markets: DataFrame,

@@ -242,9 +242,10 @@ def _fresh(df: DataFrame) -> DataFrame:
 
 
 def fold_inputs(messages: DataFrame, admins: DataFrame, markets: DataFrame,
-                chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
-    """Messages (repeats once) with everything the fold needs, computed by Spark."""
-    msgs = unique_messages(messages)
+                chunk_span: int = DEFAULT_CHUNK_SPAN, dedupe: bool = True) -> DataFrame:
+    """Messages (repeats once) with everything the fold needs, computed by Spark.
+    A stream leaves ``dedupe`` off: its keyed state drops redeliveries."""
+    msgs = unique_messages(messages) if dedupe else messages
     adm = admins.select("chat_id").distinct().withColumn("is_admin", F.lit(True))
     owners = code_owners(markets).join(market_windows(markets), "market_id").select(
         F.col("code").alias("_code"), F.col("market_id").alias("res_id"),
@@ -324,7 +325,11 @@ def handled_by_mode(fold_rows: DataFrame, mode: str) -> DataFrame:
 def chat_sessions(messages: DataFrame, admins: DataFrame, markets: DataFrame,
                   chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """Per chat, the final session: mode, selected fair and last applied seq."""
-    rows = session_fold(messages, admins, markets, chunk_span)
+    return final_sessions(session_fold(messages, admins, markets, chunk_span))
+
+
+def final_sessions(rows: DataFrame) -> DataFrame:
+    """The session each chat is left in after its last folded message."""
     return (rows.groupBy("chat_id")
             .agg(F.max_by(F.struct("mode_out", "market_out"), "seq").alias("s"),
                  F.max("seq").alias("last_seq"))
