@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.plans import chat, ingest, ledger, markets, reports, sessions
+from shelfwise.plans import admin, chat, ingest, ledger, markets, reports, sessions
+from shelfwise.session import new_work_dir
+from shelfwise.sources import sinks
 from shelfwise.sources.store import Store
 
 # Report parameters used when a job runs without explicit ones.
@@ -275,3 +277,45 @@ def backfill_shelf_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Store(spark, tables_dir)
     return ingest.missing_report_days(s.shelves, s.portal_pages, DEFAULT_BACKFILL_AS_OF)
+
+
+def stage_and_load_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every landed report, stage each feed as JSON Lines in a fresh
+    folder below the checkpoint root, and read all staging back."""
+    _, docs = _documents(spark, tables_dir)
+    return ingest.stage_sale_lines(spark, docs, new_work_dir(spark, "staging"))
+
+
+# Shops the store is seeded with when its tables are first created.
+DEFAULT_SEEDS = [(1, "Shelf 1"), (2, "Shelf 2"), (3, "Shelf 3")]
+
+
+def init_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shelves table after seeding: existing shops unchanged plus seed
+    shops whose ids are missing."""
+    shelves = Store(spark, tables_dir).shelves
+    seeds = spark.createDataFrame(DEFAULT_SEEDS, "shelf_id bigint, name string")
+    return shelves.select("shelf_id", "name").unionByName(sinks.seed_shelves(shelves, seeds))
+
+
+# --- admin tools ---------------------------------------------------------------------
+
+DEFAULT_ADHOC_QUERY = (
+    "SELECT shelf_id, COUNT(*) AS lines, SUM(revenue) AS revenue "
+    "FROM shelf_sales WHERE date >= :since GROUP BY shelf_id")
+DEFAULT_ADHOC_ARGS = {"since": dt.date(2025, 1, 1)}
+
+
+def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    tables = {name: getattr(s, name) for name in admin.STORE_VIEWS}
+    return admin.adhoc_sql(spark, tables, DEFAULT_ADHOC_QUERY, DEFAULT_ADHOC_ARGS)
+
+
+def report_menu_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return admin.report_menu_refresh(s.shelf_sales, s.shelves, DEFAULT_AS_OF)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return admin.approx_top_products(Store(spark, tables_dir).shelf_sales)

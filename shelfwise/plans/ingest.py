@@ -25,7 +25,7 @@ from shelfwise.functions.text import (
 from shelfwise.operators.arrow_map import map_rows
 from shelfwise.operators.prefix import row_numbers
 from shelfwise.session import materialize
-from shelfwise.sources import html_tables, mail, workbook
+from shelfwise.sources import html_tables, mail, sinks, workbook
 
 SECTIONED, DAILY, PORTAL = "sectioned", "daily", "portal"
 
@@ -500,3 +500,13 @@ def missing_report_days(shelves: DataFrame, pages: DataFrame, as_of: dt.date,
     day = F.date_format("report_date", "yyyy-MM-dd")
     return (wanted.join(landed, ["shelf_id", "report_date"], "left_anti")
             .select("shelf_id", "report_date", day.alias("date_from"), day.alias("date_to")))
+
+
+def stage_sale_lines(spark, docs: DataFrame, staging_dir: str,
+                     count_offset: int = DEFAULT_COUNT_OFFSET) -> DataFrame:
+    """Write every parsed line to its feed's staging folder (sectioned, daily
+    — HTML and workbook — and portal), then read all staging back with the
+    fixed line schema.  Rerunning overwrites the staging and gives the same rows."""
+    lines, _ = parsed_lines(docs, count_offset)
+    sinks.write_staging(lines.withColumn("feed", F.col("layout")), staging_dir)
+    return sinks.read_staging(spark, staging_dir)
