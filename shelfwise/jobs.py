@@ -319,3 +319,9 @@ def report_menu_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return admin.approx_top_products(Store(spark, tables_dir).shelf_sales)
+
+
+def ledger_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments recorded from the chat and not voided, as the stored ledger holds them."""
+    s = Store(spark, tables_dir)
+    return ledger.ledger_payments(s.chat_messages, s.chat_admins, s.markets)

@@ -33,7 +33,8 @@ def ledger_messages(fold_rows: DataFrame) -> DataFrame:
     the parsed amount or void."""
     rows = handled_by_mode(fold_rows, COLLECT)
     parts = sale_parts("text")
-    return rows.select("seq", "chat_id", "ts", "text", F.col("market_in").alias("market_id"),
+    return rows.select("seq", "chat_id", "ts", "username", "text",
+                       F.col("market_in").alias("market_id"),
                        F.col("open_in").alias("open_ts"), F.col("close_in").alias("close_ts"),
                        *[c.alias(n) for n, c in parts.items()])
 
@@ -116,16 +117,24 @@ def market_ledger(messages: DataFrame, admins: DataFrame, markets: DataFrame,
     return ledger_outcomes(ledger_messages(fold_rows), block_span)
 
 
-def ledger_payments(ledger_msgs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Recorded payments in the stored ledger's layout (date, time, sender)."""
-    rec = ledger.where(F.col("outcome") == F.lit("recorded")).select("seq", "payment_id")
-    return (ledger_msgs.join(rec, "seq")
-            .select(F.col("payment_id").alias("id"), "market_id",
+def ledger_payments(messages: DataFrame, admins: DataFrame, markets: DataFrame,
+                    chunk_span: int = DEFAULT_CHUNK_SPAN,
+                    block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Payments the chat ledger records and does not void, in the stored
+    ledger's layout: id, fair, date and time texts of the message, amount,
+    cash flag text, sender chat id and name (``None`` when the user has none)."""
+    msgs = ledger_messages(session_fold(messages, admins, markets, chunk_span))
+    decided, recorded, tombstones, _ = _decide(msgs, block_span, None, None, None)
+    live = recorded.join(tombstones.select(F.col("sale_id").alias("payment_id")), "payment_id",
+                         "left_anti")
+    return (msgs.join(live.select(F.col("payment_id").alias("seq")), "seq")
+            .select(F.col("seq").alias("id"), "market_id",
                     F.date_format("ts", "yyyy-MM-dd").alias("date"),
                     F.date_format("ts", "HH:mm:ss").alias("time"),
                     F.col("amount").alias("revenue"),
                     F.when(F.col("cash"), F.lit("True")).otherwise(F.lit("False")).alias("cash"),
-                    F.col("chat_id").cast("string").alias("sender_id")))
+                    F.col("chat_id").cast("string").alias("sender_id"),
+                    F.coalesce("username", F.lit("None")).alias("sender_name")))
 
 
 def register_markets(messages: DataFrame, admins: DataFrame, markets: DataFrame,

@@ -45,14 +45,15 @@ DEFAULT_CHUNK_SPAN = 1 << 21
 IDLE, AUTH, ADD_MARKET, COLLECT, DETAIL = "idle", "auth", "add_market", "collect", "detail"
 MODES = [IDLE, AUTH, ADD_MARKET, COLLECT, DETAIL]
 
-FOLD_INPUT_COLUMNS = ["chat_id", "chunk", "seq", "ts", "text", "is_admin", "res_id", "res_open",
-                      "res_close", "reg_ok"]
+FOLD_INPUT_COLUMNS = ["chat_id", "chunk", "seq", "ts", "username", "text", "is_admin", "res_id",
+                      "res_open", "res_close", "reg_ok"]
 
 FOLD_SCHEMA = T.StructType([
     T.StructField("chat_id", T.LongType()),
     T.StructField("chunk", T.LongType()),
     T.StructField("seq", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("username", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("is_admin", T.BooleanType()),
     T.StructField("res_id", T.LongType()),
@@ -154,7 +155,7 @@ def fold(pdf: pd.DataFrame, state: tuple) -> tuple[pd.DataFrame, tuple]:
         market_out.append(state[1])
     out = pd.DataFrame({
         "chat_id": pdf["chat_id"], "chunk": pdf["chunk"], "seq": pdf["seq"], "ts": pdf["ts"],
-        "text": pdf["text"], "is_admin": pdf["is_admin"],
+        "username": pdf["username"], "text": pdf["text"], "is_admin": pdf["is_admin"],
         "res_id": pdf["res_id"].astype("Int64"),
         "res_close": pdf["res_close"],
         "mode_in": mode_in, "market_in": pd.array(market_in, dtype="Int64"),
@@ -254,7 +255,7 @@ def fold_inputs(messages: DataFrame, admins: DataFrame, markets: DataFrame,
     return (msgs.join(adm, "chat_id", "left")
             .join(owners, msgs["text"] == owners["_code"], "left")
             .select("chat_id", F.floor(F.col("seq") / F.lit(chunk_span)).cast("long")
-                    .alias("chunk"), "seq", "ts", "text",
+                    .alias("chunk"), "seq", "ts", "username", "text",
                     F.coalesce("is_admin", F.lit(False)).alias("is_admin"),
                     "res_id", "res_open", "res_close", F.coalesce(reg, F.lit(False))
                     .alias("reg_ok")))

@@ -120,3 +120,15 @@ def test_ledger_scenario(spark):
     final = {r.chat_id: (r.mode, r.market_id, r.last_seq)
              for r in sessions.chat_sessions(messages, admins, markets).collect()}
     assert final == {10: ("collect", 1, 18), 20: ("idle", None, 21)}
+
+
+def test_ledger_payments_scenario(spark):
+    messages = spark.createDataFrame(
+        [(s, t, c, "seller" if c == 10 else None, x) for s, t, c, x in SCRIPT], CHAT_MESSAGES)
+    markets = spark.createDataFrame(FAIR, MARKETS)
+    admins = spark.createDataFrame([], CHAT_ADMINS)
+    rows = ledger.ledger_payments(messages, admins, markets).orderBy("id").collect()
+    assert [(r.id, r.market_id, r.date, r.time, r.revenue, r.cash, r.sender_id, r.sender_name)
+            for r in rows] == [
+        (12, 1, "2025-07-20", "12:05:00", 300, "False", "20", "None"),
+        (17, 1, "2025-07-20", "12:10:00", 50, "True", "10", "seller")]
