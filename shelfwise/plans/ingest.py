@@ -138,13 +138,20 @@ def latest_reports(mails: DataFrame, n: int = 1) -> DataFrame:
 
 # --- documents -------------------------------------------------------------------
 
+SHEET_ROW = T.StructType([T.StructField("row", T.IntegerType()),
+                          T.StructField("cells", T.ArrayType(T.StringType()))])
+# A workbook attachment decoded to its first sheet's rows (1-based row
+# numbers); ``sheet`` is empty for an unreadable workbook.
+WORKBOOK = T.StructType([T.StructField("filename", T.StringType()),
+                         T.StructField("sheet", T.ArrayType(SHEET_ROW))])
+
 DOC_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("doc_id", T.LongType()),
     T.StructField("shelf_id", T.LongType()), T.StructField("layout", T.StringType()),
     T.StructField("ord_ts", T.TimestampNTZType()), T.StructField("report_date", T.DateType()),
     T.StructField("has_html", T.BooleanType()), T.StructField("n_tables", T.IntegerType()),
     T.StructField("rows", T.ArrayType(TABLE_ROW)),
-    T.StructField("xlsx", T.ArrayType(ATTACHMENT)),
+    T.StructField("xlsx", T.ArrayType(WORKBOOK)),
 ])
 
 
@@ -158,7 +165,7 @@ def _mail_document(row: dict) -> dict:
     html, attachments = mail.body_fields(row["raw"])
     position = SECTIONED_TABLE_POSITION if row["layout"] == SECTIONED else DAILY_TABLE_POSITION
     n_tables, rows = html_tables.report_table(html, position=position)
-    xlsx = [{"filename": f, "content": c} for f, c in attachments
+    xlsx = [{"filename": f, "sheet": _sheet(c)} for f, c in attachments
             if f.lower().endswith(".xlsx")] if n_tables == 0 else []
     return {"source": "mail", "doc_id": row["uid"], "shelf_id": row["shelf_id"],
             "layout": row["layout"], "ord_ts": None, "report_date": None,
@@ -166,6 +173,10 @@ def _mail_document(row: dict) -> dict:
             "xlsx": xlsx}
 
 
+def _sheet(content: bytes | None) -> list[dict]:
+    return [{"row": n, "cells": c} for n, c in workbook.sheet_rows(content) or []]
+
+
 def _page_document(row: dict) -> dict:
     n_tables, rows = html_tables.report_table(row["html"], table_id=PORTAL_TABLE_ID,
                                               table_class=PORTAL_TABLE_CLASS)
@@ -318,22 +329,6 @@ def portal_lines(rows: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET):
         revenue.alias("revenue"), F.col("report_date").alias("date")])
 
 
-SHEET_SCHEMA = T.StructType([
-    T.StructField("uid", T.LongType()), T.StructField("shelf_id", T.LongType()),
-    T.StructField("attachment", T.StringType()), T.StructField("readable", T.BooleanType()),
-    T.StructField("sheet", T.ArrayType(T.StructType([
-        T.StructField("row", T.IntegerType()),
-        T.StructField("cells", T.ArrayType(T.StringType()))]))),
-])
-
-
-def _sheet(row: dict) -> dict:
-    rows = workbook.sheet_rows(row["content"])
-    return {"uid": row["uid"], "shelf_id": row["shelf_id"], "attachment": row["attachment"],
-            "readable": rows is not None,
-            "sheet": [{"row": n, "cells": c} for n, c in rows or []]}
-
-
 WHOLE_NUMBER = r"^[+-]?\d+(\.0+)?$"
 
 
@@ -343,11 +338,10 @@ def xlsx_lines(docs: DataFrame):
     unlabelled numbers the smallest is the count, and among the distinct
     others revenue is the smaller of two or the middle of three.  Returns
     ``(lines, rejects)`` with ``pos`` the 1-based sheet row."""
-    books = (docs.where(F.col("status") == F.lit("xlsx"))
-             .select(F.col("doc_id").alias("uid"), "shelf_id", F.explode("xlsx").alias("a"))
-             .select("uid", "shelf_id", F.col("a.filename").alias("attachment"),
-                     F.col("a.content").alias("content")))
-    sheets = map_rows(books, _sheet, SHEET_SCHEMA)
+    sheets = (docs.where(F.col("status") == F.lit("xlsx"))
+              .select(F.col("doc_id").alias("uid"), "shelf_id", F.explode("xlsx").alias("a"))
+              .select("uid", "shelf_id", F.col("a.filename").alias("attachment"),
+                      F.col("a.sheet").alias("sheet")))
     cells = sheets.select("uid", "shelf_id", "attachment",
                           F.explode_outer("sheet").alias("s")) \
         .select("uid", "shelf_id", "attachment", F.col("s.row").alias("row"),

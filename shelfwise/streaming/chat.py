@@ -60,8 +60,13 @@ def _fold_with_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
     yield out
 
 
+# Landed files taken into one micro-batch: enough to amortise the per-batch
+# jobs, bounded so a large backlog is worked off in several batches.
+FILES_PER_BATCH = 64
+
+
 def read_landed_messages(spark: SparkSession, landing_dir: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(CHAT_MESSAGES).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
 
@@ -90,7 +95,7 @@ def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int
 
 def run_session_stream(spark: SparkSession, landing_dir: str, admins: DataFrame,
                        markets: DataFrame, out_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int = FILES_PER_BATCH) -> None:
     """Fold every landed message not yet processed, then stop (availableNow).
     Run it again after more files land; it resumes from ``checkpoint_dir``."""
     rows = fold_stream(read_landed_messages(spark, landing_dir, files_per_batch), admins, markets)
@@ -155,7 +160,7 @@ def ledger_batch(spark: SparkSession, fold_rows: DataFrame, out_dir: str, batch_
 
 def run_ledger_stream(spark: SparkSession, landing_dir: str, admins: DataFrame,
                       markets: DataFrame, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every landed message not yet processed into the ledger, then stop."""
     rows = fold_stream(read_landed_messages(spark, landing_dir, files_per_batch), admins, markets)
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shelfwise.plans import ingest
 from shelfwise.sources import sinks
-from shelfwise.streaming.chat import _earlier, _write_batch
+from shelfwise.streaming.chat import FILES_PER_BATCH, _earlier, _write_batch
 
 LANDED_DOCUMENT = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("doc_id", T.LongType()),
@@ -54,23 +54,28 @@ def load_batch(spark: SparkSession, landed: DataFrame, shelves: DataFrame,
     """Load one micro-batch of landed documents."""
     docs = ingest.decode_documents(landed_mails(landed), landed_pages(landed), shelves)
     lines, rejects = ingest.parsed_lines(docs)
+    # Parsed once per batch: the new lines, the seen-through dates and the
+    # rejects are all written from it.
+    lines = lines.persist()
     prior_seen = (_earlier(spark, f"{out_dir}/seen", SEEN_SCHEMA, batch_id)
                   .groupBy("shelf_id").agg(F.max("seen_through").alias("seen_through")))
     kept = ingest.drop_report_overlap(lines, docs, prior_seen)
     committed = sinks.store_sales(spark, out_dir, exclude_load=f"stream-{batch_id}") \
         .unionByName(initial_sales.select(*sinks.SHELF_SALES.fieldNames()))
-    fresh = ingest.apply_cursors(kept, committed).select(*ingest.LINE_COLUMNS)
-    fresh = fresh.persist()
-    _write_batch(fresh, f"{out_dir}/lines", batch_id)
-    _write_batch(ingest.seen_through(lines), f"{out_dir}/seen", batch_id)
-    _write_batch(rejects.select(*ingest.REJECT_COLUMNS), f"{out_dir}/rejects", batch_id)
-    sinks.append_sale_lines(spark, out_dir, fresh, f"stream-{batch_id}", base=initial_sales)
-    fresh.unpersist()
+    fresh = ingest.apply_cursors(kept, committed).select(*ingest.LINE_COLUMNS).persist()
+    try:
+        _write_batch(fresh, f"{out_dir}/lines", batch_id)
+        _write_batch(ingest.seen_through(lines), f"{out_dir}/seen", batch_id)
+        _write_batch(rejects.select(*ingest.REJECT_COLUMNS), f"{out_dir}/rejects", batch_id)
+        sinks.append_sale_lines(spark, out_dir, fresh, f"stream-{batch_id}", base=initial_sales)
+    finally:
+        fresh.unpersist()
+        lines.unpersist()
 
 
 def run_report_stream(spark: SparkSession, landing_dir: str, shelves: DataFrame,
                       initial_sales: DataFrame, out_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int = FILES_PER_BATCH) -> None:
     """Load every landed document not yet processed, then stop (availableNow)."""
     stream = (spark.readStream.schema(LANDED_DOCUMENT).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
