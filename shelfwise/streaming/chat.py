@@ -141,7 +141,7 @@ LEDGER = T.StructType([
 def ledger_batch(spark: SparkSession, fold_rows: DataFrame, out_dir: str, batch_id: int) -> None:
     """Decide one micro-batch of ledger messages against the ledger of all
     earlier batches and write its partitions (idempotent on replay)."""
-    msgs = ledger_plan.ledger_messages(fold_rows)
+    msgs = ledger_plan.ledger_messages(fold_rows).persist()
     prior_payments = _earlier(spark, f"{out_dir}/payments", PAYMENT_STATE, batch_id)
     prior_voided = _earlier(spark, f"{out_dir}/voids", TOMBSTONES, batch_id).select(
         F.col("sale_id").alias("payment_id"))
@@ -149,13 +149,19 @@ def ledger_batch(spark: SparkSession, fold_rows: DataFrame, out_dir: str, batch_
                     .groupBy("ev_market").agg(F.sum("delta").alias("base")))
     decided, recorded, tombstones, events = ledger_plan._decide(
         msgs, ledger_plan.DEFAULT_BLOCK_SPAN, prior_payments, prior_voided, prior_totals)
-    _write_batch(decided, f"{out_dir}/ledger", batch_id)
-    _write_batch(recorded, f"{out_dir}/payments", batch_id)
-    _write_batch(tombstones, f"{out_dir}/voids", batch_id)
-    _write_batch(events.select("seq", "ev_market", F.col("delta").cast("long")),
-                 f"{out_dir}/events", batch_id)
-    _write_batch(decided.where(F.col("outcome") == F.lit("rejected")),
-                 f"{out_dir}/rejects", batch_id)
+    # The decisions feed two outputs (ledger and rejects); compute them once.
+    decided = decided.persist()
+    try:
+        _write_batch(decided, f"{out_dir}/ledger", batch_id)
+        _write_batch(decided.where(F.col("outcome") == F.lit("rejected")),
+                     f"{out_dir}/rejects", batch_id)
+        _write_batch(recorded, f"{out_dir}/payments", batch_id)
+        _write_batch(tombstones, f"{out_dir}/voids", batch_id)
+        _write_batch(events.select("seq", "ev_market", F.col("delta").cast("long")),
+                     f"{out_dir}/events", batch_id)
+    finally:
+        decided.unpersist()
+        msgs.unpersist()
 
 
 def run_ledger_stream(spark: SparkSession, landing_dir: str, admins: DataFrame,
