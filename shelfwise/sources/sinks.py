@@ -4,7 +4,9 @@ A writable store is a folder with one Parquet table per name (the same
 layout the readers use) plus append-only load partitions:
 
 ``shelf_sales_loads/load_id=<id>/`` holds the lines appended by one load and
-``ingest_rejects/load_id=<id>/`` its rejects.  Each load overwrites only its
+``ingest_rejects/load_id=<id>/`` its rejects; ``markets_loads`` and
+``market_payments_loads`` hold registered fairs and recorded payments the
+same way.  Each load overwrites only its
 own partition (dynamic partition overwrite), so replaying a failed load
 writes nothing twice, and no committed file is ever rewritten.
 """
@@ -23,6 +25,8 @@ from shelfwise.sources.store import MARKET_PAYMENTS, MARKETS, SCHEMAS, SHELF_SAL
 STORE_TABLES = {"shelves": SHELVES, "shelf_sales": SHELF_SALES, "markets": MARKETS,
                 "market_payments": MARKET_PAYMENTS}
 SALES_LOADS = "shelf_sales_loads"
+MARKET_LOADS = "markets_loads"
+PAYMENT_LOADS = "market_payments_loads"
 REJECTS = "ingest_rejects"
 
 REJECT_SCHEMA = T.StructType([
@@ -65,16 +69,33 @@ def init_tables(spark: SparkSession, store_dir: str, seeds: DataFrame) -> DataFr
     return spark.read.schema(SHELVES).parquet(shelves_path).select("shelf_id", "name")
 
 
+def _with_loads(spark: SparkSession, store_dir: str, table: str, loads_table: str,
+                exclude_load: str | None) -> DataFrame:
+    schema = STORE_TABLES[table]
+    base = _read_optional(spark, _path(store_dir, table), schema)
+    loads_schema = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
+    loads = _read_optional(spark, _path(store_dir, loads_table), loads_schema)
+    if exclude_load is not None:
+        loads = loads.where(F.col("load_id") != F.lit(exclude_load))
+    return base.unionByName(loads.drop("load_id"))
+
+
 def store_sales(spark: SparkSession, store_dir: str, exclude_load: str | None = None) -> DataFrame:
     """The store's sales lines: the base table plus every committed load
     (optionally leaving one load out, so a replayed load sees the store as
     it was before its first attempt)."""
-    base = _read_optional(spark, _path(store_dir, "shelf_sales"), SHELF_SALES)
-    loads_schema = T.StructType(SHELF_SALES.fields + [T.StructField("load_id", T.StringType())])
-    loads = _read_optional(spark, _path(store_dir, SALES_LOADS), loads_schema)
-    if exclude_load is not None:
-        loads = loads.where(F.col("load_id") != F.lit(exclude_load))
-    return base.unionByName(loads.drop("load_id"))
+    return _with_loads(spark, store_dir, "shelf_sales", SALES_LOADS, exclude_load)
+
+
+def store_markets(spark: SparkSession, store_dir: str, exclude_load: str | None = None) -> DataFrame:
+    """The store's fairs: the base table plus every committed registration load."""
+    return _with_loads(spark, store_dir, "markets", MARKET_LOADS, exclude_load)
+
+
+def store_market_payments(spark: SparkSession, store_dir: str,
+                          exclude_load: str | None = None) -> DataFrame:
+    """The store's fair payments: the base table plus every committed load."""
+    return _with_loads(spark, store_dir, "market_payments", PAYMENT_LOADS, exclude_load)
 
 
 def _overwrite_partition(df: DataFrame, path: str) -> None:
@@ -106,6 +127,28 @@ def write_rejects(rejects: DataFrame, store_dir: str, load_id: str) -> None:
                          .withColumn("load_id", F.lit(load_id)), _path(store_dir, REJECTS))
 
 
+def append_markets(spark: SparkSession, store_dir: str, markets: DataFrame,
+                   load_id: str) -> DataFrame:
+    """Append registered fairs (numbered above the store's ids, e.g. by the
+    registration job run against ``store_markets``) as load ``load_id``;
+    a replayed load rewrites only its own partition.  Returns the store's fairs."""
+    rows = markets.select(*[F.col(f.name).cast(f.dataType) for f in MARKETS.fields])
+    _overwrite_partition(rows.withColumn("load_id", F.lit(load_id)),
+                         _path(store_dir, MARKET_LOADS))
+    return store_markets(spark, store_dir)
+
+
+def append_market_payments(spark: SparkSession, store_dir: str, payments: DataFrame,
+                           load_id: str) -> DataFrame:
+    """Append recorded fair payments (their ids are the chat message seqs, so
+    they never collide) as load ``load_id``, idempotently.  Returns the
+    store's payments."""
+    rows = payments.select(*[F.col(f.name).cast(f.dataType) for f in MARKET_PAYMENTS.fields])
+    _overwrite_partition(rows.withColumn("load_id", F.lit(load_id)),
+                         _path(store_dir, PAYMENT_LOADS))
+    return store_market_payments(spark, store_dir)
+
+
 STAGING_SCHEMA = T.StructType([
     T.StructField("shelf_id", T.LongType()), T.StructField("name", T.StringType()),
     T.StructField("count", T.LongType()), T.StructField("revenue", T.DecimalType(18, 2)),

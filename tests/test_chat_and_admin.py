@@ -103,3 +103,28 @@ def test_load_replay_appends_once(spark, tmp_path):
     rows = sinks.store_sales(spark, store).orderBy("id").collect()
     assert [r.id for r in rows] == [5, 6, 7, 8, 9]
     assert spark.createDataFrame([], SHELVES).count() == 0
+
+
+def test_market_and_payment_loads_append_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    seeds = spark.createDataFrame([(1, "One")], "shelf_id bigint, name string")
+    sinks.init_tables(spark, store, seeds)
+    # Made-up fair and payments for the test.
+    fair = spark.createDataFrame(
+        [(7, "abcdef0123", "Winter fair", "2025-12-01 10:00", "2025-12-02 18:00", "hall"),
+         (8, "0123abcdef", "Spring fair", "2026-03-01 10:00", "2026-03-01 18:00", None)],
+        "market_id bigint, hash string, name string, start_date string, end_date string, "
+        "location string")
+    sinks.append_markets(spark, store, fair, "reg-1")
+    got = sinks.append_markets(spark, store, fair, "reg-1")
+    assert sorted(r.market_id for r in got.collect()) == [7, 8]
+    payments = spark.createDataFrame(
+        [(101, 7, "2025-12-01", "10:05:00", 300, "True", "42", "seller"),
+         (102, 7, "2025-12-01", "10:06:00", 150, "False", "42", "None")],
+        "id bigint, market_id bigint, date string, time string, revenue bigint, cash string, "
+        "sender_id string, sender_name string")
+    sinks.append_market_payments(spark, store, payments, "chat-1")
+    sinks.append_market_payments(spark, store, payments.limit(1), "chat-1")
+    sinks.append_market_payments(spark, store, payments.where(F.col("id") == 102), "chat-2")
+    rows = sinks.store_market_payments(spark, store).orderBy("id").collect()
+    assert [(r.id, r.revenue) for r in rows] == [(101, 300), (102, 150)]
