@@ -117,6 +117,11 @@ def market_revenue_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.market_revenue_split(s.markets, s.market_payments)
 
 
+def payment_type_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Store(spark, tables_dir)
+    return markets.payment_type_by_day(s.markets, s.market_payments)
+
+
 def market_subtotal(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Store(spark, tables_dir)
     return markets.market_subtotal(s.markets, s.market_payments)

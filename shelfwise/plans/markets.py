@@ -127,6 +127,23 @@ def market_revenue_split(markets: DataFrame, payments: DataFrame) -> DataFrame:
             .orderBy("market_id"))
 
 
+def payment_type_by_day(markets: DataFrame, payments: DataFrame) -> DataFrame:
+    """Cash, transfer and total revenue and the number of payments per fair
+    and stored date text, for payments of known fairs (the daily view of
+    ``market_revenue_split``; unknown flags count in the total only).  A
+    plain keyed aggregate: partial sums are formed before the shuffle, so a
+    busy fair-day costs one row per task."""
+    flag = cash_flag("cash")
+    rev = F.coalesce(F.col("revenue"), F.lit(0))
+    known = payments.join(markets.select("market_id"), "market_id", "left_semi")
+    return (known.groupBy("market_id", "date")
+            .agg(F.sum(F.when(flag, rev).otherwise(0)).cast("long").alias("revenue_cash"),
+                 F.sum(F.when(~flag, rev).otherwise(0)).cast("long").alias("revenue_noncash"),
+                 F.sum(rev).cast("long").alias("revenue_total"),
+                 F.count(F.lit(1)).alias("num_payments"))
+            .orderBy("market_id", "date"))
+
+
 def _market_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("market_id").agg(F.sum("revenue").alias("subtotal"))
 
