@@ -24,6 +24,10 @@ SALE_CASES = [
     ("900 850", "sale", 1750, False), ("2100_000", "bad_token", None, None),
     ("٣٠٠", "bad_token", None, None), ("9999999999999999999999", "bad_token", None, None),
     ("", "bad_token", None, None), ("+5", "sale", 5, False),
+    ("9223372036854775807 1 -1", "bad_void", None, None),
+    ("9223372036854775807 +1", "bad_token", None, None),
+    ("-9223372036854775808", "bad_void", None, None), (None, "bad_token", None, None),
+    ("-007", "void", None, None),
 ]
 
 
@@ -40,7 +44,7 @@ def test_sale_messages(spark):
     for i, (_, kind, amount, cash) in enumerate(SALE_CASES):
         assert got[i + 1] == (kind, amount, cash), SALE_CASES[i]
     voids = {r.seq: r.void_id for r in chat.parse_void_messages(msgs).collect()}
-    assert voids == {5: 4}
+    assert voids == {5: 4, len(SALE_CASES): 7}
 
 
 def test_registrations(spark):

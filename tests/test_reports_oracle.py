@@ -1,9 +1,10 @@
-"""Shop and fair reports compared with independent SQL over the same tables."""
+"""Shop and fair reports and chat readers compared with independent SQL over
+the same tables."""
 
 import pytest
 
 from shelfwise import jobs
-from shelfwise.plans import markets_sql, reports_sql
+from shelfwise.plans import chat_sql, markets_sql, reports_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -35,6 +36,10 @@ CASES = [
     ("running_market_subtotal", markets_sql.RUNNING_MARKET_SUBTOTAL_SQL, False),
     ("audit_payment_windows", markets_sql.AUDIT_PAYMENT_WINDOWS_SQL, False),
     ("resolve_market_codes", markets_sql.RESOLVE_MARKET_CODES_SQL, False),
+    ("parse_sale_messages", chat_sql.PARSE_SALE_MESSAGES_SQL, False),
+    ("parse_void_messages", chat_sql.PARSE_VOID_MESSAGES_SQL, False),
+    ("filter_admin_requests", chat_sql.FILTER_ADMIN_REQUESTS_SQL, False),
+    ("check_sale_owner", chat_sql.CHECK_SALE_OWNER_SQL, False),
 ]
 
 
