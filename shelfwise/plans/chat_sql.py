@@ -68,3 +68,39 @@ SELECT v.seq, v.chat_id, v.void_id,
             ELSE 'not_owner' END AS outcome
 FROM ({PARSE_VOID_MESSAGES_SQL}) v
 """
+
+# A registration time: year-month-day-hour:minute, each field one or more digits.
+REG_TIME = r"(\d+)-(\d+)-(\d+)-(\d+):(\d+)"
+
+
+def _reg_time(part: str) -> str:
+    fields = ", ".join(f"TRY_CAST(regexp_extract({part}, '{REG_TIME}', {i}) AS INTEGER)"
+                       for i in range(1, 6))
+    return (f"CASE WHEN regexp_full_match({part}, '{REG_TIME}') "
+            f"THEN CAST(try(make_timestamp({fields}, 0)) AS TIMESTAMP) END")
+
+
+PARSE_MARKET_REGISTRATIONS_SQL = f"""
+WITH m AS ({UNIQUE_MESSAGES}),
+p AS (
+  SELECT seq, chat_id,
+         list_transform(string_split(lower(text), ','),
+                        lambda x: trim(regexp_replace(x, '{WS}+', ' ', 'g'))) AS parts
+  FROM m),
+t AS (
+  SELECT seq, chat_id, parts,
+         {_reg_time("parts[2]")} AS start_ts,
+         {_reg_time("parts[3]")} AS end_ts,
+         trim(array_to_string(parts[4:], ' ')) AS rest
+  FROM p),
+o AS (
+  SELECT *, coalesce(start_ts IS NOT NULL AND end_ts IS NOT NULL, false) AS ok FROM t)
+SELECT seq, chat_id, ok,
+       CASE WHEN start_ts IS NULL THEN 'bad_start' WHEN end_ts IS NULL THEN 'bad_end' END
+         AS reason,
+       CASE WHEN ok THEN parts[1] END AS name,
+       CASE WHEN ok THEN start_ts END AS start_ts,
+       CASE WHEN ok THEN end_ts END AS end_ts,
+       CASE WHEN ok AND rest <> '' THEN rest END AS location
+FROM o
+"""

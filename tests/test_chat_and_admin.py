@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,30 @@ def test_market_and_payment_loads_append_once(spark, tmp_path):
     sinks.append_market_payments(spark, store, payments.where(F.col("id") == 102), "chat-2")
     rows = sinks.store_market_payments(spark, store).orderBy("id").collect()
     assert [(r.id, r.revenue) for r in rows] == [(101, 300), (102, 150)]
+
+
+# Made-up registration texts for the test, with odd spacing, bad fields and gaps.
+REGISTRATION_TEXTS = [
+    "Winter Fair, 2025-12-01-10:00, 2025-12-02-18:00, Hall B,  north ",
+    "fair, 2025-7-2-9:05, 2025-07-03-19:00", "fair, 2025-13-01-10:00, 2025-12-02-18:00",
+    "fair, 2025-12-01-10:00", "fair, 2025-12-01-10:00, 2025-02-30-18:00", ", , ,",
+    "fair, 2025-12-01 10:00, 2025-12-02-18:00", "fair,2025-12-01-10:00,2025-11-01-09:00,,",
+    "FAIR, 0002025-01-01-00:00, 2025-01-01-23:59, a,b,c", None, "",
+]
+
+
+def test_chat_readers_match_sql(spark, tmp_path):
+    from shelfwise.plans import chat_sql
+    from tests.compare import assert_same
+    texts = REGISTRATION_TEXTS + [c[0] for c in SALE_CASES]
+    folder = str(tmp_path / "tables")
+    _messages(spark, texts).write.parquet(f"{folder}/chat_messages.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW chat_messages AS SELECT * FROM '{folder}/chat_messages.parquet'")
+    msgs = spark.read.parquet(f"{folder}/chat_messages.parquet")
+    assert_same(chat.parse_market_registrations(msgs), con,
+                chat_sql.PARSE_MARKET_REGISTRATIONS_SQL)
+    assert_same(chat.parse_sale_messages(msgs), con, chat_sql.PARSE_SALE_MESSAGES_SQL)
+    regs = {r.seq: r for r in chat.parse_market_registrations(msgs).collect()}
+    assert sum(r.ok for r in regs.values()) == 4
+    assert regs[1].location == "hall b north" and regs[10].reason == "bad_start"

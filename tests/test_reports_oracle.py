@@ -40,6 +40,7 @@ CASES = [
     ("parse_void_messages", chat_sql.PARSE_VOID_MESSAGES_SQL, False),
     ("filter_admin_requests", chat_sql.FILTER_ADMIN_REQUESTS_SQL, False),
     ("check_sale_owner", chat_sql.CHECK_SALE_OWNER_SQL, False),
+    ("parse_market_registrations", chat_sql.PARSE_MARKET_REGISTRATIONS_SQL, False),
 ]
 
 
