@@ -291,6 +291,13 @@ def stage_and_load_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.stage_sale_lines(spark, docs, new_work_dir(spark, "staging"))
 
 
+def load_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Audit of a writable store's loads: per load and shop, lines appended
+    and rejected."""
+    loads, rejects = sinks.store_loads(spark, store_dir)
+    return ingest.load_history(loads, rejects)
+
+
 # Shops the store is seeded with when its tables are first created.
 DEFAULT_SEEDS = [(1, "Shelf 1"), (2, "Shelf 2"), (3, "Shelf 3")]
 

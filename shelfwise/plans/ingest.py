@@ -504,3 +504,45 @@ def stage_sale_lines(spark, docs: DataFrame, staging_dir: str,
     lines, _ = parsed_lines(docs, count_offset)
     sinks.write_staging(lines.withColumn("feed", F.col("layout")), staging_dir)
     return sinks.read_staging(spark, staging_dir)
+
+
+# --- loads into a store ------------------------------------------------------------
+
+def run_load(spark, mails: DataFrame, pages: DataFrame, shelves: DataFrame, store_dir: str,
+             load_id: str, count_offset: int = DEFAULT_COUNT_OFFSET) -> DataFrame:
+    """One load of newly landed reports into the store at ``store_dir``:
+    parse, drop report overlap, keep lines after the store's cursors, append
+    them as load ``load_id`` and write the load's rejects.  A replayed load
+    id sees the store without its own earlier attempt and rewrites only its
+    own partitions.  Returns the appended store rows."""
+    docs = decode_documents(mails, pages, shelves)
+    lines, rejects = parsed_lines(docs, count_offset)
+    committed = sinks.store_sales(spark, store_dir, exclude_load=load_id)
+    fresh = apply_cursors(drop_report_overlap(lines, docs), committed).select(*LINE_COLUMNS)
+    appended = sinks.append_sale_lines(spark, store_dir, fresh, load_id)
+    sinks.write_rejects(rejects.select(*REJECT_COLUMNS), store_dir, load_id)
+    return appended
+
+
+def load_history(loads: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per load and shop: lines appended (count, units, revenue, first and
+    last date) and lines rejected, from the store's load partitions
+    (``shelf_sales_loads`` and ``ingest_rejects``, each with ``load_id``).
+    Both sides are pre-aggregated and combined by a union and a second
+    aggregate, so neither a shop nor a load is gathered into one task."""
+    appended = loads.groupBy("load_id", "shelf_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("count").alias("units"),
+        F.sum("revenue").alias("revenue"), F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"), F.lit(0).cast("long").alias("rejects"))
+    refused = rejects.groupBy("load_id", "shelf_id").agg(
+        F.lit(0).cast("long").alias("lines"), F.lit(None).cast("long").alias("units"),
+        F.lit(None).cast("decimal(28,2)").alias("revenue"),
+        F.lit(None).cast("date").alias("first_date"),
+        F.lit(None).cast("date").alias("last_date"), F.count(F.lit(1)).alias("rejects"))
+    both = appended.unionByName(refused)
+    return (both.groupBy("load_id", "shelf_id")
+            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                 F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+                 F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+                 F.sum("rejects").alias("rejects"))
+            .orderBy("load_id", "shelf_id"))

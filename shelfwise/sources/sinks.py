@@ -122,6 +122,14 @@ def append_sale_lines(spark: SparkSession, store_dir: str, lines: DataFrame,
     return rows.drop("load_id")
 
 
+def store_loads(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The lines and the rejects of every committed load, each with ``load_id``."""
+    sales = T.StructType(SHELF_SALES.fields + [T.StructField("load_id", T.StringType())])
+    rejects = T.StructType(REJECT_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
+    return (_read_optional(spark, _path(store_dir, SALES_LOADS), sales),
+            _read_optional(spark, _path(store_dir, REJECTS), rejects))
+
+
 def write_rejects(rejects: DataFrame, store_dir: str, load_id: str) -> None:
     _overwrite_partition(rejects.select(*[f.name for f in REJECT_SCHEMA.fields])
                          .withColumn("load_id", F.lit(load_id)), _path(store_dir, REJECTS))
