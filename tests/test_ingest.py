@@ -121,3 +121,25 @@ def test_report_table_positions_count_nested_tables():
     assert n == 10 and rows[0] == [("Report", None)]
     n, rows = report_table(rb.sectioned_html([], tables_before=8), position=9)
     assert n == 9 and rows is None
+
+
+def test_load_history_per_load_and_shop(spark):
+    # Made-up load partitions for the test: shop 2 has only rejects in load b.
+    loads = spark.createDataFrame(
+        [(1, 1, "x", 2, Decimal("10.00"), dt.date(2025, 1, 2), "a"),
+         (2, 1, "y", 1, Decimal("5.50"), dt.date(2025, 1, 1), "a"),
+         (3, 1, "x", 4, Decimal("20.00"), dt.date(2025, 1, 3), "b")],
+        "id bigint, shelf_id bigint, name string, count bigint, revenue decimal(18,2), "
+        "date date, load_id string")
+    rejects = spark.createDataFrame(
+        [("mail", 9, 2, 3, "no_count", "row", "b"), ("mail", 9, 2, 4, "no_count", "row", "b"),
+         ("page", 4, None, None, "no_sales_table", None, "b")],
+        "source string, doc_id bigint, shelf_id bigint, pos int, reason string, raw string, "
+        "load_id string")
+    got = [tuple(r) for r in ingest.load_history(loads, rejects).collect()]
+    assert got == [
+        ("a", 1, 2, 3, Decimal("15.50"), dt.date(2025, 1, 1), dt.date(2025, 1, 2), 0),
+        ("b", None, 0, None, None, None, None, 1),
+        ("b", 1, 1, 4, Decimal("20.00"), dt.date(2025, 1, 3), dt.date(2025, 1, 3), 0),
+        ("b", 2, 0, None, None, None, None, 2),
+    ]
