@@ -61,8 +61,8 @@ def report_menu_refresh(sales: DataFrame, shelves: DataFrame, as_of: dt.date) ->
                "num_sales"),
         _shape(r["monthly_average"], "monthly_average", F.lit(str(as_of.year)), "shelf_name", None,
                "average_monthly_revenue", None),
-        _shape(r["monthly_average_total"], "monthly_average_total", F.lit(str(as_of.year)), None, None,
-               "average_monthly_revenue_total", None),
+        _shape(r["monthly_average_total"], "monthly_average_total", F.lit(str(as_of.year)),
+               None, None, "average_monthly_revenue_total", None),
     ]
     out = parts[0]
     for p in parts[1:]:

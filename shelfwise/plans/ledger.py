@@ -62,7 +62,8 @@ def _decide(ledger_msgs: DataFrame, block_span: int, prior_payments, prior_voide
 
     recorded = (m.where(in_window & (F.col("kind") == F.lit("sale")))
                 .select(F.col("seq").alias("payment_id"), F.col("chat_id").alias("owner"),
-                        F.col("market_id").alias("pay_market"), F.col("amount").alias("pay_amount")))
+                        F.col("market_id").alias("pay_market"),
+                        F.col("amount").alias("pay_amount")))
     known = recorded if prior_payments is None else recorded.unionByName(prior_payments)
     voids = m.where(in_window & (F.col("kind") == F.lit("void"))).select(
         "seq", "chat_id", F.col("void_id").alias("payment_id"))

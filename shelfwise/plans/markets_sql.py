@@ -91,7 +91,8 @@ FROM market_payments p WHERE p.market_id IN (SELECT market_id FROM ({CODE_OWNERS
 
 DAY_GROUPS = """
 SELECT p.market_id, p.date,
-       list({'id': p.id, 'time': p.time, 'revenue': p.revenue, 'cash': COALESCE(p.cash = 'True', FALSE)}
+       list({'id': p.id, 'time': p.time, 'revenue': p.revenue,
+             'cash': COALESCE(p.cash = 'True', FALSE)}
             ORDER BY p.id) AS payments,
        SUM(p.revenue) AS day_total
 FROM market_payments p WHERE p.market_id IN (SELECT market_id FROM markets)

@@ -87,7 +87,8 @@ def store_sales(spark: SparkSession, store_dir: str, exclude_load: str | None =
     return _with_loads(spark, store_dir, "shelf_sales", SALES_LOADS, exclude_load)
 
 
-def store_markets(spark: SparkSession, store_dir: str, exclude_load: str | None = None) -> DataFrame:
+def store_markets(spark: SparkSession, store_dir: str,
+                  exclude_load: str | None = None) -> DataFrame:
     """The store's fairs: the base table plus every committed registration load."""
     return _with_loads(spark, store_dir, "markets", MARKET_LOADS, exclude_load)
 
