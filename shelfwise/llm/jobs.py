@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, line_dedup, mixing, quality, sharding, token_counts, toxicity, urls
+from shelfwise.llm import (
+    decontaminate,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    urls,
+)
 from shelfwise.llm.tables import read_table
 
 
@@ -62,3 +73,15 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a passage of the benchmark."""
     return decontaminate.find_passages(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and its number of links."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates.link_near_duplicates(docs).select("doc_id", "class_id", "n_links")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A digest of every document without the passages earlier documents have."""
+    return substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

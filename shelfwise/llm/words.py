@@ -36,3 +36,25 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         out = out * MIX + hashes[i:i + count]
     out ^= out >> np.uint64(32)
     return out * MIX
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Tables of consecutive rows that agree in the first ``keys`` columns,
+    which hold integers, also where a run goes on in the next batch."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(i).to_numpy() for i in range(keys)], axis=1)
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        starts = [0, *cuts.tolist()]
+        for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+            key = tuple(values[start])
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
