@@ -31,7 +31,7 @@ PREFIX = 5
 GROUP_BYTES = 16 << 20
 
 DEALT = "group int, settled boolean, keys array<bigint>, docs array<bigint>"
-FOUND = "doc_id bigint, keys array<bigint>"
+FOUND = "doc_id bigint, key bigint"
 
 
 def _nodes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +85,7 @@ def _deal(keys: np.ndarray, docs: np.ndarray, groups: int, below: bool) -> Itera
 
 
 def _settle(below: bool) -> Callable[[pa.Table], pa.Table]:
-    """Settle one group; per document, the keys that are settled."""
+    """Settle one group; the settled pairs, a row each."""
     def flat(table: pa.Table, column: str) -> np.ndarray:
         return table[column].combine_chunks().flatten().to_numpy()
 
@@ -93,8 +93,8 @@ def _settle(below: bool) -> Callable[[pa.Table], pa.Table]:
         done, open_ = table.filter(table["settled"]), table.filter(pc.invert(table["settled"]))
         keys, docs, settled, _ = _compare(flat(open_, "keys").view(np.uint64), flat(open_, "docs"), below)
         keys = np.concatenate([keys[settled], flat(done, "keys").view(np.uint64)])
-        names, lists = _by_group(np.concatenate([docs[settled], flat(done, "docs")]), keys)
-        return pa.Table.from_arrays([pa.array(names, pa.int64()), *lists], names=["doc_id", "keys"])
+        docs = np.concatenate([docs[settled], flat(done, "docs")])
+        return pa.Table.from_arrays([pa.array(docs), pa.array(keys.view(np.int64))], names=["doc_id", "key"])
 
     return run
 
@@ -102,7 +102,7 @@ def _settle(below: bool) -> Callable[[pa.Table], pa.Table]:
 def _per_document(dealt: DataFrame, below: bool) -> DataFrame:
     """``doc_id`` and all its settled ``keys``."""
     return dealt.groupBy("group").applyInArrow(_settle(below), FOUND) \
-        .groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+        .groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
