@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.quality import words_of
 from shelfwise.llm.tables import saved
 
 # Exponents of the natural shares: below 1, small groups gain weight.
@@ -25,12 +26,13 @@ def topic_of(text: Column) -> Column:
     """Coarse topic by surface form: ``table`` (cells between bars), ``markup``
     (many symbols), ``list`` (short lines) or ``prose``."""
     size = F.length(text)
+    return (F.when(20 * _count(text, "|") > size, "table")
+            .when(20 * F.regexp_count(text, F.lit("[#*$%&<>]")) > size, "markup")
+            .when(60 * _count(text, "\n") > size, "list").otherwise("prose"))
 
-    def often(characters: str, times: int) -> Column:
-        return times * (size - F.length(F.translate(text, characters, ""))) > size
 
-    return (F.when(often("|", 20), "table").when(often("#*$%&<>", 20), "markup")
-            .when(often("\n", 60), "list").otherwise("prose"))
+def _count(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(character)))
 
 
 def cells_of(docs: DataFrame, dimensions: Mapping[str, Column], tokens: Column) -> DataFrame:
@@ -90,7 +92,7 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]] = TA
     weigh nothing and are kept at their cell's rate.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.size(F.array_remove(F.split(text, "[ \\t-\\r]+"), ""))
+    words = F.size(words_of(text))
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(text)}
     cells = saved(cells_of(docs, dimensions, words), "mixing-cells")
     rates = saved(rake(cells, targets, share, sweeps), "mixing-rates")

@@ -49,7 +49,8 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words(text: Column) -> Column:
+def words_of(text: Column) -> Column:
+    """The words of a text, split at ASCII white space."""
     for character in WHITE_SPACE[1:]:
         text = F.replace(text, F.lit(character), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")
@@ -99,7 +100,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     measured = docs.select(
         F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         F.col(id_col),
-        _with(_words(text), lambda words: F.struct(
+        _with(words_of(text), lambda words: F.struct(
             F.size(words).alias("n_words"), F.length(F.array_join(words, "")).alias("word_chars"),
             _repeated_words(words).alias("n_repeat_words"))).alias("in_words"),
         _with(lines, lambda kept: F.struct(
