@@ -34,6 +34,7 @@ def connect(edges: DataFrame) -> DataFrame:
     on nodes, and the minimum of a much-linked node is combined before the
     shuffle.
     """
+    edges = saved(edges, "edges")
     while True:
         edges = saved(_small_star(_large_star(edges)), "components")
         rows, nodes = edges.agg(F.count("node"), F.count_distinct("node")).first()

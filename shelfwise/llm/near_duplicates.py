@@ -215,7 +215,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     chosen = saved(groups.join(sizes, "root").join(
         own.select("text_id", "copies", F.col("first.row_key").alias("row_key")), "text_id"), "candidates")
-    with_text = docs.select(row_key().alias("row_key"), "text").join(chosen, "row_key")
+    # The candidates grow with the documents, so this side is never broadcast.
+    with_text = docs.select(row_key().alias("row_key"), "text").join(chosen.hint("merge"), "row_key")
     links = saved(_in_blocks(with_text, "part", "copies", "text").mapInArrow(
         _verified_links, "node binary, root binary, links bigint"), "links")
 
