@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfwise.llm.tables import keep_texts
 from shelfwise.llm.words import window_hashes, word_hashes
@@ -143,6 +144,8 @@ def find_passages(docs: DataFrame, items: DataFrame, least_coverage: float = LEA
               f"item_id {items.schema['item_id'].dataType.simpleString()}, "
               "item_words bigint, covered_words bigint, tiles bigint, coverage double")
 
+    id_type = to_arrow_type(items.schema["item_id"].dataType)
+
     def search(ids: list, texts: list) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Items(ids, texts)
@@ -155,8 +158,10 @@ def find_passages(docs: DataFrame, items: DataFrame, least_coverage: float = LEA
                             found.append((known.ids[k], len(known.words[k]), sum(t[2] for t in tiles),
                                           len(tiles), share))
                 if rows:
+                    item_ids, *numbers = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows)), *map(pa.array, zip(*found, strict=True))],
+                        [batch.column(0).take(pa.array(rows)), pa.array(item_ids, id_type),
+                         *map(pa.array, numbers)],
                         names=["doc_id", "item_id", "item_words", "covered_words", "tiles", "coverage"])
         return picked.mapInArrow(run, schema)
 
