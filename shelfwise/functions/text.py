@@ -39,12 +39,13 @@ def strip_tags(c) -> Column:
 def capitalize_first(c) -> Column:
     """First character upper case, all others lower case (not per word)."""
     c = col_(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, F.lit(2), F.length(c))))
 
 
 def strip_outline_number(c) -> Column:
-    """Remove a leading outline number such as ``1.2. `` from a product name."""
-    return F.regexp_replace(col_(c), r"^\d+(?:\.\d+)*\.\s*", "")
+    """Remove a leading outline number from a product name: groups of digits that
+    each end in a dot, then white space (``1.2. ring``, but not ``3.5 mm ring``)."""
+    return F.regexp_replace(col_(c), r"^([0-9]+[.])+\s+", "")
 
 
 def local_decimal_text(c) -> Column:

@@ -4,8 +4,10 @@ Each partition keeps a Misra–Gries summary of at most ``m = ceil(1/eps)``
 counters per sign (positive and negative weights are summarised apart, so
 returns do not break the bound), merged batch by batch with vectorised
 pandas sums.  Summaries of all partitions are then added up by Spark — a
-shuffle of at most ``2m + k`` rows per partition instead of every distinct
-key — and the top ``k`` estimates are returned.
+shuffle of at most ``3m + k`` rows per partition instead of every distinct
+key — and the top ``k`` estimates are returned.  Besides its counters, a
+partition names ``m + k`` keys: at most ``m`` keys have returns beyond the error
+bound, so ``k`` others can always fill the list.
 
 For every key the estimate is within ``W / (m + 1) <= eps * U`` of its true
 total, where ``U`` is the sum of absolute weights (mergeable summaries,
@@ -45,9 +47,8 @@ def _summaries(m: int, k: int):
         names: set = set()
         for pdf in batches:
             pdf = pdf[pdf["key"].notna()]
-            if len(names) < k:
-                names.update(sorted(pdf["key"].unique())[:k])
-                names = set(sorted(names)[:k])
+            names.update(pdf["key"].unique())
+            names = set(sorted(names)[:k + m])
             w = pdf["weight"].dropna()
             keys = pdf.loc[w.index, "key"]
             up = w[w > 0].groupby(keys[w > 0]).sum()

@@ -377,7 +377,7 @@ def xlsx_lines(docs: DataFrame):
     revenue = F.try_element_at(others, F.lit(-2))
     ok = (F.size("_nums") == 4) & whole & revenue.isNotNull()
     reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit("no_answer"))
-    name = F.trim(F.regexp_replace("_item", r"^\d+\.\s*", ""))
+    name = F.trim(strip_outline_number("_item"))
     items = items.withColumn("source", F.lit("mail")).withColumnRenamed("uid", "doc_id") \
         .withColumn("pos", F.col("row"))
     lines, rejects = _split_outcome(items, reason, [

@@ -86,7 +86,7 @@ def _decide(ledger_msgs: DataFrame, block_span: int, prior_payments, prior_voide
                       F.col("amount").alias("delta"))
               .unionByName(voided.select("seq", F.col("pay_market").alias("ev_market"),
                                          (-F.col("pay_amount")).alias("delta"))))
-    totals = running_sum(events, ["ev_market"], "seq", F.coalesce("delta", F.lit(0)),
+    totals = running_sum(events, ["ev_market"], "seq", F.coalesce(F.col("delta").cast("decimal(38,0)"), F.lit(0)),
                          "subtotal", block_span)
     if prior_totals is not None:
         totals = (totals.join(prior_totals, "ev_market", "left")
@@ -105,7 +105,7 @@ def _decide(ledger_msgs: DataFrame, block_span: int, prior_payments, prior_voide
     ledger = out.select("seq", "chat_id", "market_id", "kind", outcome.alias("outcome"),
                         payment_id.alias("payment_id"), "amount", "cash",
                         F.when(outcome.isin("recorded", "voided"), F.col("subtotal"))
-                        .cast("long").alias("subtotal"))
+                        .try_cast("long").alias("subtotal"))
     tombstones = voided.select("seq", "chat_id", F.col("payment_id").alias("sale_id"))
     return ledger, recorded, tombstones, events
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -36,20 +38,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from the session: the checkpoint directory set on the context, or
-    the ``spark.checkpoint.dir`` setting.  Jobs that write intermediate tables
-    or stream checkpoints put them below this folder so a lost executor never
-    loses them.
+    the ``spark.checkpoint.dir`` setting.  Intermediate tables and stream
+    checkpoints go below it, so that a lost executor never loses them.  Where
+    neither is set, a local session gets a temporary folder, and a cluster an
+    error, because its machines don't share one.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = sc.getConf().get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)")
+        if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
+            path = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
+        if not path:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -58,25 +60,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/shelfwise-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
-def materialize(df):
-    """Compute ``df`` once and cut its lineage, so several branches of a plan
-    read the result instead of recomputing it.
-
-    Uses a reliable checkpoint in the session's checkpoint folder (survives
-    lost executors).  Without a configured folder it falls back to a cached
-    copy, which Spark recomputes from lineage if an executor is lost.
-    """
-    spark = df.sparkSession
-    if has_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    cached = df.persist()
-    cached.count()
-    return cached
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint, so
+    several branches of a plan read the result instead of recomputing it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

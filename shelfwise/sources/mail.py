@@ -71,11 +71,11 @@ def body_fields(raw: bytes | None) -> tuple[str | None, list[tuple[str, bytes]]]
         for part in msg.walk():
             if part.is_multipart():
                 continue
+            if html is None and part.get_content_type() == "text/html":
+                html = _part_text(part)
             filename = _attachment_name(part)
             if filename:
                 attachments.append((filename, part.get_payload(decode=True) or b""))
-            elif html is None and part.get_content_type() == "text/html":
-                html = _part_text(part)
         return html, attachments
     except Exception:
         return None, []

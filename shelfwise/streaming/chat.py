@@ -146,7 +146,7 @@ def ledger_batch(spark: SparkSession, fold_rows: DataFrame, out_dir: str, batch_
     prior_voided = _earlier(spark, f"{out_dir}/voids", TOMBSTONES, batch_id).select(
         F.col("sale_id").alias("payment_id"))
     prior_totals = (_earlier(spark, f"{out_dir}/events", EVENTS, batch_id)
-                    .groupBy("ev_market").agg(F.sum("delta").alias("base")))
+                    .groupBy("ev_market").agg(F.sum(F.col("delta").cast("decimal(38,0)")).alias("base")))
     decided, recorded, tombstones, events = ledger_plan._decide(
         msgs, ledger_plan.DEFAULT_BLOCK_SPAN, prior_payments, prior_voided, prior_totals)
     # The decisions feed two outputs (ledger and rejects); compute them once.

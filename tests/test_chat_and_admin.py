@@ -49,13 +49,13 @@ def test_sale_messages(spark):
 
 
 def test_registrations(spark):
-    texts = ["Название маркета, 2025-07-20-12:00, 2025-07-20-19:00",
+    texts = ["Ярмарка у реки, 2025-07-20-12:00, 2025-07-20-19:00",
              "Big  Fair, 2025-7-2-9:05, 2025-07-03-19:00, Main St, 5",
              "fair, 20.07.2025, 2025-07-20-19:00", "fair, 2025-07-20-12:00",
              "late, 2025-07-20-19:00, 2025-07-19-10:00,"]
     got = {r.seq: r for r in chat.parse_market_registrations(_messages(spark, texts)).collect()}
     assert (got[1].ok, got[1].name, got[1].start_ts, got[1].end_ts, got[1].location) == (
-        True, "название маркета", dt.datetime(2025, 7, 20, 12), dt.datetime(2025, 7, 20, 19), None)
+        True, "ярмарка у реки", dt.datetime(2025, 7, 20, 12), dt.datetime(2025, 7, 20, 19), None)
     assert (got[2].name, got[2].start_ts, got[2].location) == (
         "big fair", dt.datetime(2025, 7, 2, 9, 5), "main st 5")
     assert (got[3].ok, got[3].reason, got[3].name) == (False, "bad_start", None)

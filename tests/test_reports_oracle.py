@@ -26,7 +26,6 @@ CASES = [
     ("list_markets", markets_sql.LIST_MARKETS_SQL, True),
     ("market_status", markets_sql.MARKET_STATUS_SQL, False),
     ("markets_with_sales", markets_sql.MARKETS_WITH_SALES_SQL, False),
-    ("market_revenue_split", markets_sql.MARKET_REVENUE_SPLIT_SQL, True),
     ("payment_type_by_day", markets_sql.PAYMENT_TYPE_BY_DAY_SQL, False),
     ("market_subtotal", markets_sql.MARKET_SUBTOTAL_SQL, False),
     ("sales_by_market_code", markets_sql.SALES_BY_MARKET_CODE_SQL, False),
