@@ -6,8 +6,8 @@ time and dropped once the posterior chance that they reach the threshold falls
 below a tolerance.  What is left is verified exactly on the shingles.
 
 No pair leaves the task that compares it: links are counted per text, and
-groups are found from a few edges per text.  A bucket or group larger than
-``BLOCK`` texts is cut into blocks, and each task compares two of them.
+groups are found from a few edges per text.  A large bucket or group is cut into
+blocks, and each task compares two of them.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at the threshold shares no band once in 14,000 times
 STEP = 24
 TOLERANCE = 1e-5
-BLOCK = 256
+TEXT_BLOCK = 256  # texts verified by one task are at most two blocks
+SIGNATURE_BLOCK = 4096
 
 HASHES = BANDS * ROWS
 MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,12 +70,8 @@ def _least_matches(compared: int) -> int:
 LEAST_MATCHES = {n: _least_matches(n) for n in range(STEP, HASHES + 1, STEP)}
 
 
-def likely_pairs(signatures: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that may be similar: within one block, or across two."""
-    a, b = np.triu_indices(len(signatures), 1)
-    if blocks.min() != blocks.max():
-        across = blocks[a] != blocks[b]
-        a, b = a[across], b[across]
+def _prune(signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that may be similar."""
     same = np.zeros(len(a), np.int64)
     for end, least in LEAST_MATCHES.items():
         part = signatures[:, end - STEP:end]
@@ -86,6 +83,33 @@ def likely_pairs(signatures: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray
     return a, b
 
 
+def likely_pairs(signatures: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that may be similar: within one block, or across two."""
+    a, b = np.triu_indices(len(signatures), 1)
+    if blocks.min() != blocks.max():
+        across = blocks[a] != blocks[b]
+        a, b = a[across], b[across]
+    return _prune(signatures, a, b)
+
+
+def likely_roots(signatures: np.ndarray) -> np.ndarray:
+    """The lowest row each row is connected with through pairs that may be similar.
+
+    Rows already reached are not compared with each other, so a group of near
+    copies takes few comparisons."""
+    root = np.arange(len(signatures))
+    apart = root.copy()
+    while len(apart):
+        start, apart = apart[0], apart[1:]
+        reached = [start]
+        while reached and len(apart):
+            near = _prune(signatures, np.full(len(apart), reached.pop()), apart)[1]
+            root[near] = start
+            reached.extend(near)
+            apart = np.setdiff1d(apart, near, assume_unique=True)
+    return root
+
+
 def similar_pairs(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the pairs reach the threshold, by their exact Jaccard similarity."""
     sizes = np.array([len(s) for s in sets])
@@ -141,10 +165,10 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _in_blocks(members: DataFrame, key: str, *columns: str) -> DataFrame:
+def _in_blocks(members: DataFrame, block_size: int, key: str, *columns: str) -> DataFrame:
     """Members of each ``key`` (of ``size`` texts), dealt to tasks by two blocks
     at a time and sorted so that what is compared comes together."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("size") / block_size).cast("int")
     own = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
     return members.withColumn("blocks", blocks).withColumn("block", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -157,15 +181,11 @@ def _candidate_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for table in runs(batches, 3):
         ids = table["text_id"].to_pylist()
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(len(ids), HASHES)
-        yield _edges(ids, *likely_pairs(signatures, table["block"].to_numpy()))
-
-
-def _edges(ids: list[bytes], a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    root = _roots(len(ids), a, b)
-    linked = np.flatnonzero(root != np.arange(len(ids)))
-    return pa.RecordBatch.from_pydict({
-        "node": pa.array([ids[i] for i in linked], pa.binary()),
-        "root": pa.array([ids[i] for i in root[linked]], pa.binary())})
+        root = likely_roots(signatures)
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        yield pa.RecordBatch.from_pydict({
+            "node": pa.array([ids[i] for i in linked], pa.binary()),
+            "root": pa.array([ids[i] for i in root[linked]], pa.binary())})
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +227,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         for band in range(BANDS)])).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = banded.join(shared, "bucket").join(own.select("text_id", "signature"), "text_id")
-    candidates = connect(_in_blocks(members, "bucket", "signature").mapInArrow(
+    candidates = connect(_in_blocks(members, SIGNATURE_BLOCK, "bucket", "signature").mapInArrow(
         _candidate_edges, "node binary, root binary").distinct())
 
     groups = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct()) \
@@ -217,7 +237,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         own.select("text_id", "copies", F.col("first.row_key").alias("row_key")), "text_id"), "candidates")
     # The candidates grow with the documents, so this side is never broadcast.
     with_text = docs.select(row_key().alias("row_key"), "text").join(chosen.hint("merge"), "row_key")
-    links = saved(_in_blocks(with_text, "part", "copies", "text").mapInArrow(
+    links = saved(_in_blocks(with_text, TEXT_BLOCK, "part", "copies", "text").mapInArrow(
         _verified_links, "node binary, root binary, links bigint"), "links")
 
     roots = connect(links.where("node > root").select("node", "root").distinct())
