@@ -32,6 +32,7 @@ STEP = 24
 TOLERANCE = 1e-5
 TEXT_BLOCK = 256  # texts verified by one task are at most two blocks
 SIGNATURE_BLOCK = 4096
+SPLITS = 256  # the copies of one text are dealt to as many tasks
 
 HASHES = BANDS * ROWS
 MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -165,6 +166,10 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _split() -> Column:
+    return F.pmod("row_key", F.lit(SPLITS)).cast("int")
+
+
 def _in_blocks(members: DataFrame, block_size: int, key: str, *columns: str) -> DataFrame:
     """Members of each ``key`` (of ``size`` texts), dealt to tasks by two blocks
     at a time and sorted so that what is compared comes together."""
@@ -220,7 +225,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = saved(_sketches(docs), "sketches")
     own = saved(sketches.where("text_id is not null").groupBy("text_id", "signature").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")).alias("first"),
-        F.count(F.lit(1)).alias("copies")), "texts")
+        F.count(F.lit(1)).alias("copies"), F.collect_set(_split()).alias("splits")), "texts")
     width = 4 * ROWS
     banded = own.select("text_id", F.explode(F.array(*[
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -245,11 +250,13 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("node").alias("text_id"), F.coalesce("root", "node").alias("root"), "links")
     heads = linked.join(own.select("text_id", "first"), "text_id").groupBy("root").agg(
         F.min("first").alias("head"))
-    found = own.select("text_id", "first", "copies").join(linked.join(heads, "root"), "text_id", "left").select(
-        "text_id", F.coalesce("head", "first").alias("head"),
+    found = own.select("text_id", "first", "copies", "splits").join(
+        linked.join(heads, "root"), "text_id", "left").select(
+        "text_id", F.explode("splits").alias("split"), F.coalesce("head", "first").alias("head"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     alone = F.col("text_id").isNull()
-    return sketches.select("doc_id", "row_key", "text_id").join(found, "text_id", "left").select(
+    rows = sketches.select("doc_id", "row_key", "text_id", _split().alias("split"))
+    return rows.join(found, ["text_id", "split"], "left").select(
         "doc_id", "row_key", F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (alone | (F.col("row_key") == F.col("head.row_key"))).alias("first"))
