@@ -4,6 +4,11 @@ A store folder holds one Parquet file per table (``shelves.parquet``,
 ``shelf_sales.parquet`` …).  Parameters that the live reports take from the
 clock have fixed defaults here so a job is reproducible; pass other values
 through the plan functions in :mod:`shelfwise.plans`.
+
+Jobs that write take the tables as the base and add to the store at
+``store_dir`` (a fresh folder below the checkpoint root if none is given) as
+load ``load_id``.  The base is never changed or copied.  Running a load again
+replaces its own rows only.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import admin, chat, ingest, ledger, markets, reports, sessions
-from shelfwise.session import new_work_dir
+from shelfwise.session import materialize, new_work_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.store import Store
 
@@ -25,6 +30,10 @@ DEFAULT_AS_OF = dt.date(2025, 9, 30)
 DEFAULT_STATUS_TIME = dt.datetime(2025, 9, 6, 20, 0, 0)
 
 
+def _store_dir(spark: SparkSession, store_dir: str | None) -> str:
+    return store_dir or new_work_dir(spark, "store")
+
+
 # --- shop reports -----------------------------------------------------------
 
 def sales_with_shelf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +93,14 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products(Store(spark, tables_dir).shelf_sales)
 
 
-def advance_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Store(spark, tables_dir)
-    return reports.advance_cursors(s.shelves, s.shelf_sales)
+def advance_cursors(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                    load_id: str = "cursors") -> DataFrame:
+    """Each shop's load cursor, also written to the store as ``shelf_cursors``."""
+    s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
+    sales = s.shelf_sales.unionByName(sinks.store_sales(spark, store))
+    cursors = materialize(reports.advance_cursors(s.shelves, sales))
+    sinks.write_side_table(cursors, store, "shelf_cursors", load_id)
+    return cursors
 
 
 # --- fairs and their stored ledger -------------------------------------------
@@ -95,8 +109,13 @@ def read_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.read_markets(Store(spark, tables_dir).markets)
 
 
-def read_market_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return markets.read_market_payments(Store(spark, tables_dir).market_payments)
+def read_market_payments(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                         load_id: str = "payments") -> DataFrame:
+    """The typed ledger; payments without a readable time go to ``payment_rejects``."""
+    payments = Store(spark, tables_dir).market_payments
+    sinks.write_side_table(markets.payment_time_rejects(payments), _store_dir(spark, store_dir),
+                           "payment_rejects", load_id)
+    return markets.read_market_payments(payments)
 
 
 def list_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,14 +218,36 @@ def authorize_market_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.authorize_market_codes(s.chat_messages, s.chat_admins, s.markets)
 
 
-def market_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Store(spark, tables_dir)
-    return ledger.market_ledger(s.chat_messages, s.chat_admins, s.markets)
-
-
-def register_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Store(spark, tables_dir)
-    return ledger.register_markets(s.chat_messages, s.chat_admins, s.markets)
+def market_ledger(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                  load_id: str = "chat") -> DataFrame:
+    """The outcome of every ledger message.  Recorded payments are appended to
+    the store, voids as tombstones (``payment_voids``), the rest with its
+    outcome as the reason (``chat_rejects``)."""
+    s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
+    outcomes = materialize(ledger.market_ledger(s.chat_messages, s.chat_admins, s.markets))
+    senders = s.chat_messages.select("seq", "ts", "username").dropDuplicates(["seq"])
+    recorded = outcomes.where(F.col("outcome") == F.lit("recorded")).join(senders, "seq")
+    sinks.append_market_payments(spark, store, ledger.stored_payments(recorded), load_id)
+    voided = outcomes.where(F.col("outcome") == F.lit("voided"))
+    sinks.write_side_table(voided.select("seq", "chat_id", F.col("payment_id").alias("sale_id")),
+                           store, "payment_voids", load_id)
+    refused = outcomes.where(~F.col("outcome").isin("recorded", "voided"))
+    sinks.write_side_table(refused.select("seq", "chat_id", "kind", F.col("outcome").alias("reason")),
+                           store, "chat_rejects", load_id)
+    return outcomes
+
+
+def register_markets(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                     load_id: str = "registrations") -> DataFrame:
+    """Newly registered fairs, appended to the store; refused registrations go
+    to ``registration_rejects``."""
+    s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
+    known = s.markets.unionByName(sinks.store_markets(spark, store, exclude_load=load_id))
+    fairs = materialize(ledger.register_markets(s.chat_messages, s.chat_admins, known))
+    sinks.append_markets(spark, store, fairs, load_id)
+    sinks.write_side_table(ledger.registration_rejects(s.chat_messages, s.chat_admins, known),
+                           store, "registration_rejects", load_id)
+    return fairs.orderBy("seq")
 
 
 # --- loading landed reports -------------------------------------------------------
@@ -214,9 +255,11 @@ def register_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_BACKFILL_AS_OF = dt.date(2025, 12, 31)
 
 
-def _documents(spark: SparkSession, tables_dir: str) -> tuple[Store, DataFrame]:
+def _documents(spark: SparkSession, tables_dir: str, mails: bool = True,
+               pages: bool = True) -> tuple[Store, DataFrame]:
     s = Store(spark, tables_dir)
-    return s, ingest.decode_documents(s.report_mails, s.portal_pages, s.shelves)
+    return s, ingest.decode_documents(s.report_mails.where(F.lit(mails)),
+                                      s.portal_pages.where(F.lit(pages)), s.shelves)
 
 
 def scan_mail_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,23 +288,35 @@ def _mail_lines(lines: DataFrame) -> DataFrame:
                         "revenue", "date")
 
 
-def ingest_sectioned_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, _ = ingest.sectioned_lines(ingest.table_rows(_documents(spark, tables_dir)[1]))
+def ingest_sectioned_report(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                            load_id: str = "sectioned") -> DataFrame:
+    """Lines of sectioned mail; rows that cannot be read go to the store's rejects."""
+    _, docs = _documents(spark, tables_dir, pages=False)
+    lines, rejects = ingest.sectioned_lines(ingest.table_rows(docs))
+    sinks.write_rejects(rejects, _store_dir(spark, store_dir), load_id)
     return _mail_lines(lines)
 
 
-def ingest_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, _ = ingest.daily_lines(ingest.table_rows(_documents(spark, tables_dir)[1]))
+def ingest_daily_report(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        load_id: str = "daily") -> DataFrame:
+    """Lines of one-day mail; rows and mails that cannot be read go to the rejects."""
+    _, docs = _documents(spark, tables_dir, pages=False)
+    lines, rejects = ingest.daily_lines(ingest.table_rows(docs))
+    sinks.write_rejects(rejects, _store_dir(spark, store_dir), load_id)
     return _mail_lines(lines)
 
 
 def ingest_portal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, _ = ingest.portal_lines(ingest.table_rows(_documents(spark, tables_dir)[1]))
+    lines, _ = ingest.portal_lines(ingest.table_rows(_documents(spark, tables_dir, mails=False)[1]))
     return lines.select("doc_id", "pos", "shelf_id", "name", "count", "revenue", "date")
 
 
-def ingest_xlsx_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.xlsx_report(_documents(spark, tables_dir)[1])
+def ingest_xlsx_report(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                       load_id: str = "xlsx") -> DataFrame:
+    """Lines of workbooks; rows and workbooks that cannot be read go to the rejects."""
+    _, docs = _documents(spark, tables_dir, pages=False)
+    sinks.write_rejects(ingest.xlsx_lines(docs)[1], _store_dir(spark, store_dir), load_id)
+    return ingest.xlsx_report(docs)
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,14 +324,29 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.select(*ingest.REJECT_COLUMNS)
 
 
-def ingest_shelf_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_shelf_reports(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                         load_id: str = "reports") -> DataFrame:
+    """New lines of all landed reports, appended to the store with the load's
+    rejects and the cursors it leads to."""
+    store = _store_dir(spark, store_dir)
     s, docs = _documents(spark, tables_dir)
-    return ingest.ingest_shelf_reports(docs, s.shelf_sales)
-
-
-def backfill_shelf_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = s.shelf_sales.unionByName(sinks.store_sales(spark, store, exclude_load=load_id))
+    lines = materialize(ingest.ingest_shelf_reports(docs, sales))
+    sinks.append_sale_lines(spark, store, lines, load_id, s.shelf_sales)
+    sinks.write_rejects(ingest.parsed_lines(docs)[1], store, load_id)
+    advance_cursors(spark, tables_dir, store, load_id)
+    return lines
+
+
+def backfill_shelf_reports(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                           load_id: str = "backfill") -> DataFrame:
+    """Lines of days the store lacks, appended to it."""
+    store = _store_dir(spark, store_dir)
     s, docs = _documents(spark, tables_dir)
-    return ingest.backfill_shelf_reports(docs, s.shelf_sales)
+    sales = s.shelf_sales.unionByName(sinks.store_sales(spark, store, exclude_load=load_id))
+    lines = materialize(ingest.backfill_shelf_reports(docs, sales))
+    sinks.append_sale_lines(spark, store, lines, load_id, s.shelf_sales)
+    return lines
 
 
 def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,11 +354,14 @@ def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.missing_report_days(s.shelves, s.portal_pages, DEFAULT_BACKFILL_AS_OF)
 
 
-def stage_and_load_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_and_load_sale_lines(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                              load_id: str = "staged") -> DataFrame:
     """Parse every landed report, stage each feed as JSON Lines in a fresh
-    folder below the checkpoint root, and read all staging back."""
-    _, docs = _documents(spark, tables_dir)
-    return ingest.stage_sale_lines(spark, docs, new_work_dir(spark, "staging"))
+    folder below the checkpoint root, read all staging back and append it."""
+    s, docs = _documents(spark, tables_dir)
+    staged = ingest.stage_sale_lines(spark, docs, new_work_dir(spark, "staging"))
+    sinks.append_staged_lines(spark, _store_dir(spark, store_dir), staged, load_id, s.shelf_sales)
+    return staged
 
 
 def load_history(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -302,12 +375,13 @@ def load_history(spark: SparkSession, store_dir: str) -> DataFrame:
 DEFAULT_SEEDS = [(1, "Shelf 1"), (2, "Shelf 2"), (3, "Shelf 3")]
 
 
-def init_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shelves table after seeding: existing shops unchanged plus seed
-    shops whose ids are missing."""
+def init_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Create the store's tables where absent, with the seed shops whose ids are
+    missing.  Returns the existing shops, unchanged, and the added ones."""
     shelves = Store(spark, tables_dir).shelves
     seeds = spark.createDataFrame(DEFAULT_SEEDS, "shelf_id bigint, name string")
-    return shelves.select("shelf_id", "name").unionByName(sinks.seed_shelves(shelves, seeds))
+    added = sinks.init_tables(spark, _store_dir(spark, store_dir), sinks.seed_shelves(shelves, seeds))
+    return shelves.select("shelf_id", "name").unionByName(added)
 
 
 # --- admin tools ---------------------------------------------------------------------

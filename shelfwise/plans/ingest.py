@@ -411,9 +411,12 @@ def parsed_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET):
              .unionByName(d_lines.withColumn("layout", F.lit(DAILY)))
              .unionByName(x_lines.drop("attachment").withColumn("layout", F.lit(DAILY)))
              .unionByName(p_lines.withColumn("layout", F.lit(PORTAL))))
-    doc_rejects = docs.where(~F.col("status").isin("accepted", "xlsx")).select(
+    # A one-day report without any table row has no date either.
+    no_rows = ((F.col("status") == F.lit("accepted")) & (F.col("layout") == F.lit(DAILY))
+               & (F.coalesce(F.size("rows"), F.lit(0)) <= 0))
+    doc_rejects = docs.where(~F.col("status").isin("accepted", "xlsx") | no_rows).select(
         "source", "doc_id", "shelf_id", F.lit(None).cast("int").alias("pos"),
-        F.col("status").alias("reason"), F.lit(None).cast("string").alias("raw"))
+        F.when(no_rows, F.lit("bad_date")).otherwise(F.col("status")).alias("reason"), F.lit(None).cast("string").alias("raw"))
     rejects = (doc_rejects.unionByName(s_rej).unionByName(d_rej).unionByName(p_rej)
                .unionByName(x_rej))
     return lines, rejects

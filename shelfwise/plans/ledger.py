@@ -128,14 +128,17 @@ def ledger_payments(messages: DataFrame, admins: DataFrame, markets: DataFrame,
     decided, recorded, tombstones, _ = _decide(msgs, block_span, None, None, None)
     live = recorded.join(tombstones.select(F.col("sale_id").alias("payment_id")), "payment_id",
                          "left_anti")
-    return (msgs.join(live.select(F.col("payment_id").alias("seq")), "seq")
-            .select(F.col("seq").alias("id"), "market_id",
-                    F.date_format("ts", "yyyy-MM-dd").alias("date"),
-                    F.date_format("ts", "HH:mm:ss").alias("time"),
-                    F.col("amount").alias("revenue"),
-                    F.when(F.col("cash"), F.lit("True")).otherwise(F.lit("False")).alias("cash"),
-                    F.col("chat_id").cast("string").alias("sender_id"),
-                    F.coalesce("username", F.lit("None")).alias("sender_name")))
+    return stored_payments(msgs.join(live.select(F.col("payment_id").alias("seq")), "seq"))
+
+
+def stored_payments(sales: DataFrame) -> DataFrame:
+    """Recorded sale messages in the layout of the stored ledger."""
+    return sales.select(
+        F.col("seq").alias("id"), "market_id", F.date_format("ts", "yyyy-MM-dd").alias("date"),
+        F.date_format("ts", "HH:mm:ss").alias("time"), F.col("amount").alias("revenue"),
+        F.when(F.col("cash"), F.lit("True")).otherwise(F.lit("False")).alias("cash"),
+        F.col("chat_id").cast("string").alias("sender_id"),
+        F.coalesce("username", F.lit("None")).alias("sender_name"))
 
 
 def register_markets(messages: DataFrame, admins: DataFrame, markets: DataFrame,

@@ -6,7 +6,8 @@ layout the readers use) plus append-only load partitions:
 ``shelf_sales_loads/load_id=<id>/`` holds the lines appended by one load and
 ``ingest_rejects/load_id=<id>/`` its rejects; ``markets_loads`` and
 ``market_payments_loads`` hold registered fairs and recorded payments the
-same way.  Each load overwrites only its
+same way.  Side tables (load cursors, voids, refused messages) are written by
+``write_side_table``.  Each load overwrites only its
 own partition (dynamic partition overwrite), so replaying a failed load
 writes nothing twice, and no committed file is ever rewritten.
 """
@@ -131,6 +132,21 @@ def store_loads(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFra
             _read_optional(spark, _path(store_dir, REJECTS), rejects))
 
 
+def write_side_table(rows: DataFrame, store_dir: str, name: str, load_id: str) -> None:
+    """Write one load's rows of a table that only accompanies the store."""
+    _overwrite_partition(rows.withColumn("load_id", F.lit(load_id)), _path(store_dir, name))
+
+
+def append_staged_lines(spark: SparkSession, store_dir: str, staged: DataFrame, load_id: str,
+                        base: DataFrame) -> DataFrame:
+    """Append lines read from staging, which no longer know their document:
+    they are numbered in the order of a hash, so that no shop or day is hot."""
+    spread = F.pmod(F.xxhash64("shelf_id", "date", "name", "revenue", "count"), F.lit(1 << 20))
+    lines = staged.select("*", F.col("feed").alias("source"), spread.alias("doc_id"),
+                          F.lit(None).cast("int").alias("pos"))
+    return append_sale_lines(spark, store_dir, lines, load_id, base)
+
+
 def write_rejects(rejects: DataFrame, store_dir: str, load_id: str) -> None:
     _overwrite_partition(rejects.select(*[f.name for f in REJECT_SCHEMA.fields])
                          .withColumn("load_id", F.lit(load_id)), _path(store_dir, REJECTS))
