@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.plans import ingest
 from shelfwise.sources.store import PORTAL_PAGES, REPORT_MAILS, SHELF_SALES, SHELVES
@@ -143,3 +144,10 @@ def test_load_history_per_load_and_shop(spark):
         ("b", 1, 1, 4, Decimal("20.00"), dt.date(2025, 1, 3), dt.date(2025, 1, 3), 0),
         ("b", 2, 0, None, None, None, None, 2),
     ]
+
+
+def test_a_daily_report_without_rows_is_rejected(docs):
+    empty = docs.where("source = 'mail' and doc_id = 2").withColumn("rows", F.filter("rows", lambda _: F.lit(False)))
+    lines, rejects = ingest.parsed_lines(empty)
+    assert lines.count() == 0
+    assert [(r.doc_id, r.reason) for r in rejects.collect()] == [(2, "bad_date")]
