@@ -44,6 +44,7 @@ def _ts_from_match(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), built)
 
 
+DAY = r"^\d{4}-\d{1,2}-\d{1,2}$"
 MINUTE_TS = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
 SECOND_TS = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
@@ -58,6 +59,11 @@ def read_date_time(date_col, time_col) -> Column:
     return _ts_from_match(F.concat_ws(" ", col_(date_col), col_(time_col)), SECOND_TS)
 
 
+def read_day(c) -> Column:
+    """``yyyy-MM-dd`` text → date; null when unreadable."""
+    return F.when(col_(c).rlike(DAY), F.try_to_date(col_(c), "yyyy-M-d"))
+
+
 def format_minute_ts(c) -> Column:
     return F.date_format(col_(c), "yyyy-MM-dd HH:mm")
 

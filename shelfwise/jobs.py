@@ -18,7 +18,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.plans import admin, chat, ingest, ledger, markets, reports, sessions
+from shelfwise.plans import (
+    admin,
+    catalogue,
+    chat,
+    ingest,
+    ledger,
+    markets,
+    migration,
+    repairs,
+    reports,
+    sessions,
+)
 from shelfwise.session import materialize, new_work_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.store import Store
@@ -93,14 +104,26 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products(Store(spark, tables_dir).shelf_sales)
 
 
-def advance_cursors(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
-                    load_id: str = "cursors") -> DataFrame:
-    """Each shop's load cursor, also written to the store as ``shelf_cursors``."""
-    s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
-    sales = s.shelf_sales.unionByName(sinks.store_sales(spark, store))
-    cursors = materialize(reports.advance_cursors(s.shelves, sales))
-    sinks.write_side_table(cursors, store, "shelf_cursors", load_id)
-    return cursors
+def advance_cursors(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each shop's load cursor, from the ``shelf_cursors`` that every load writes."""
+    s = Store(spark, tables_dir)
+    return reports.advance_cursors(
+        s.shelves, sinks.load_cursors(spark, _store_dir(spark, store_dir), base=s.shelf_sales))
+
+
+def income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year's income from shops and fairs, month by month."""
+    s = Store(spark, tables_dir)
+    return reports.income_statement(s.shelf_sales, s.market_payments, DEFAULT_YEAR)
+
+
+def product_catalogue(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every product name with the product it stands for, written to the store
+    as the lookup table ``product_catalogue``."""
+    path = f"{_store_dir(spark, store_dir)}/product_catalogue"
+    names = catalogue.product_catalogue(Store(spark, tables_dir).shelf_sales)
+    names.write.mode("overwrite").parquet(path)
+    return spark.read.schema(names.schema).parquet(path)
 
 
 # --- fairs and their stored ledger -------------------------------------------
@@ -224,30 +247,58 @@ def market_ledger(spark: SparkSession, tables_dir: str, store_dir: str | None =
     the store, voids as tombstones (``payment_voids``), the rest with its
     outcome as the reason (``chat_rejects``)."""
     s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
-    outcomes = materialize(ledger.market_ledger(s.chat_messages, s.chat_admins, s.markets))
-    senders = s.chat_messages.select("seq", "ts", "username").dropDuplicates(["seq"])
-    recorded = outcomes.where(F.col("outcome") == F.lit("recorded")).join(senders, "seq")
+    fold = sessions.session_fold(s.chat_messages, s.chat_admins, s.markets)
+    return _store_ledger(spark, fold, store, load_id)
+
+
+def _store_ledger(spark: SparkSession, fold: DataFrame, store: str, load_id: str) -> DataFrame:
+    messages = ledger.ledger_messages(fold)
+    outcomes = materialize(ledger.ledger_outcomes(messages))
+    recorded = outcomes.where(F.col("outcome") == F.lit("recorded")).join(
+        messages.select("seq", "ts", "username"), "seq")
     sinks.append_market_payments(spark, store, ledger.stored_payments(recorded), load_id)
     voided = outcomes.where(F.col("outcome") == F.lit("voided"))
     sinks.write_side_table(voided.select("seq", "chat_id", F.col("payment_id").alias("sale_id")),
-                           store, "payment_voids", load_id)
+                           store, sinks.PAYMENT_VOIDS, load_id)
     refused = outcomes.where(~F.col("outcome").isin("recorded", "voided"))
     sinks.write_side_table(refused.select("seq", "chat_id", "kind", F.col("outcome").alias("reason")),
                            store, "chat_rejects", load_id)
     return outcomes
 
 
+def apply_voids(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                load_id: str = "voids") -> DataFrame:
+    """Stored payments that their sellers voided in the chat, with what is left
+    of their fair's total.  They are kept in ``removed_payments``, and the
+    store's payments are read without them."""
+    s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
+    live = sinks.store_market_payments(spark, store, load_id, s.market_payments)
+    messages = ledger.ledger_messages(sessions.session_fold(s.chat_messages, s.chat_admins, s.markets))
+    removed = materialize(ledger.stored_voids(messages, live))
+    sinks.write_side_table(removed, store, sinks.REMOVED_PAYMENTS, load_id)
+    totals = sinks.store_market_payments(spark, store, base=s.market_payments).groupBy("market_id").agg(
+        F.sum(F.col("revenue").cast("decimal(38,0)")).alias("market_total"))
+    return removed.join(totals, removed["market_id"].eqNullSafe(totals["market_id"]), "left").drop(
+        totals["market_id"])
+
+
 def register_markets(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                      load_id: str = "registrations") -> DataFrame:
     """Newly registered fairs, appended to the store; refused registrations go
     to ``registration_rejects``."""
     s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
     known = s.markets.unionByName(sinks.store_markets(spark, store, exclude_load=load_id))
-    fairs = materialize(ledger.register_markets(s.chat_messages, s.chat_admins, known))
+    fold = sessions.session_fold(s.chat_messages, s.chat_admins, known)
+    return _store_registrations(spark, fold, known, store, load_id).orderBy("seq")
+
+
+def _store_registrations(spark: SparkSession, fold: DataFrame, known: DataFrame, store: str,
+                         load_id: str) -> DataFrame:
+    typed = materialize(ledger.registrations(fold))
+    fairs = materialize(ledger.register_markets(typed, known))
     sinks.append_markets(spark, store, fairs, load_id)
-    sinks.write_side_table(ledger.registration_rejects(s.chat_messages, s.chat_admins, known),
-                           store, "registration_rejects", load_id)
-    return fairs.orderBy("seq")
+    sinks.write_side_table(ledger.registration_rejects(typed), store, "registration_rejects", load_id)
+    return fairs
 
 
 # --- loading landed reports -------------------------------------------------------
@@ -301,7 +352,7 @@ def ingest_daily_report(spark: SparkSession, tables_dir: str, store_dir: str | N
                         load_id: str = "daily") -> DataFrame:
     """Lines of one-day mail; rows and mails that cannot be read go to the rejects."""
     _, docs = _documents(spark, tables_dir, pages=False)
-    lines, rejects = ingest.daily_lines(ingest.table_rows(docs))
+    lines, rejects = ingest.daily_lines(docs)
     sinks.write_rejects(rejects, _store_dir(spark, store_dir), load_id)
     return _mail_lines(lines)
 
@@ -330,11 +381,11 @@ def ingest_shelf_reports(spark: SparkSession, tables_dir: str, store_dir: str |
     rejects and the cursors it leads to."""
     store = _store_dir(spark, store_dir)
     s, docs = _documents(spark, tables_dir)
-    sales = s.shelf_sales.unionByName(sinks.store_sales(spark, store, exclude_load=load_id))
-    lines = materialize(ingest.ingest_shelf_reports(docs, sales))
+    parsed, rejects = ingest.parsed_lines(docs)
+    cursors = sinks.load_cursors(spark, store, load_id, s.shelf_sales)
+    lines = materialize(ingest.new_lines(parsed, docs, cursors))
     sinks.append_sale_lines(spark, store, lines, load_id, s.shelf_sales)
-    sinks.write_rejects(ingest.parsed_lines(docs)[1], store, load_id)
-    advance_cursors(spark, tables_dir, store, load_id)
+    sinks.write_rejects(rejects, store, load_id)
     return lines
 
 
@@ -343,12 +394,35 @@ def backfill_shelf_reports(spark: SparkSession, tables_dir: str, store_dir: str
     """Lines of days the store lacks, appended to it."""
     store = _store_dir(spark, store_dir)
     s, docs = _documents(spark, tables_dir)
-    sales = s.shelf_sales.unionByName(sinks.store_sales(spark, store, exclude_load=load_id))
-    lines = materialize(ingest.backfill_shelf_reports(docs, sales))
+    sales = sinks.store_sales(spark, store, load_id, s.shelf_sales)
+    lines = materialize(ingest.missing_lines(ingest.parsed_lines(docs)[0], docs, sales))
     sinks.append_sale_lines(spark, store, lines, load_id, s.shelf_sales)
     return lines
 
 
+def restate_shop_days(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                      load_id: str = "restated") -> DataFrame:
+    """Replace every reported shop day in the store by its latest report, if the
+    two differ, and list what was stored before and after."""
+    store = _store_dir(spark, store_dir)
+    s, docs = _documents(spark, tables_dir)
+    latest = materialize(repairs.latest_lines(ingest.parsed_lines(docs)[0], docs))
+    days = materialize(repairs.compare_days(latest, sinks.store_sales(spark, store, load_id, s.shelf_sales)))
+    changed = latest.join(days.where("changed"), ["shelf_id", "date"], "left_semi")
+    sinks.append_sale_lines(spark, store, changed, load_id, s.shelf_sales, restate=True)
+    return days
+
+
+def remove_double_loads(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        load_id: str = "doubles") -> DataFrame:
+    """Lines that were loaded a second time.  They are kept in ``removed_sales``,
+    and the store's sales are read without them."""
+    s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
+    doubles = materialize(repairs.double_loads(sinks.store_sales(spark, store, load_id, s.shelf_sales)))
+    sinks.write_side_table(doubles, store, sinks.REMOVED_SALES, load_id)
+    return doubles
+
+
 def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Store(spark, tables_dir)
     return ingest.missing_report_days(s.shelves, s.portal_pages, DEFAULT_BACKFILL_AS_OF)
@@ -356,14 +430,47 @@ def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_and_load_sale_lines(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                               load_id: str = "staged") -> DataFrame:
-    """Parse every landed report, stage each feed as JSON Lines in a fresh
-    folder below the checkpoint root, read all staging back and append it."""
+    """Parse every landed report, stage each feed as JSON Lines in its folder of
+    the store's ``staging``, read all staging back and append it."""
     s, docs = _documents(spark, tables_dir)
-    staged = ingest.stage_sale_lines(spark, docs, new_work_dir(spark, "staging"))
-    sinks.append_staged_lines(spark, _store_dir(spark, store_dir), staged, load_id, s.shelf_sales)
+    store = _store_dir(spark, store_dir)
+    staged = ingest.stage_sale_lines(spark, docs, f"{store}/staging")
+    sinks.append_staged_lines(spark, store, staged, load_id, s.shelf_sales)
     return staged
 
 
+def migrate_legacy_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Move the four tables of texts into typed tables in the store's folder
+    ``typed``; rows with broken dates or references are left out and listed."""
+    s = Store(spark, tables_dir)
+    judged = migration.judge_rows(s.shelves, s.shelf_sales, s.markets, s.market_payments)
+    return migration.migrate(judged, f"{_store_dir(spark, store_dir)}/typed")
+
+
+def build_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                load_id: str = "setup") -> DataFrame:
+    """Build a store from landed reports and the chat alone, then read it back:
+    rows, revenue and first and last date per shop and per fair.
+
+    Shops and fairs are taken as given, with the fairs registered in the chat
+    added.  Rejects, refusals, voids and cursors are written as in the single
+    jobs.  Running it again leaves the same store.
+    """
+    s, store = Store(spark, tables_dir), _store_dir(spark, store_dir)
+    sinks.create_tables(spark, store, {"shelves": s.shelves, "markets": s.markets})
+
+    docs = _documents(spark, tables_dir)[1]
+    parsed, rejects = ingest.parsed_lines(docs)
+    lines = materialize(ingest.missing_lines(parsed, docs, sinks.store_sales(spark, store, load_id)))
+    sinks.append_sale_lines(spark, store, lines, load_id)
+    sinks.write_rejects(rejects, store, load_id)
+
+    fold = sessions.session_fold(s.chat_messages, s.chat_admins, s.markets)
+    _store_registrations(spark, fold, sinks.store_markets(spark, store, load_id), store, load_id)
+    _store_ledger(spark, fold, store, load_id)
+    return admin.store_summary(sinks.store_sales(spark, store), sinks.store_market_payments(spark, store))
+
+
 def load_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """Audit of a writable store's loads: per load and shop, lines appended
     and rejected."""

@@ -8,12 +8,25 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.calendar import read_day
 from shelfwise.operators.heavy_hitters import approx_top_k
 from shelfwise.plans import reports
 
 STORE_VIEWS = ("shelves", "shelf_sales", "markets", "market_payments")
 
 
+def store_summary(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """What a store holds for each shop and each fair: rows, revenue, first and
+    last date."""
+    parts = [rows.groupBy(owner.alias("owner_id")).agg(
+        F.count(F.lit(1)).alias("num_rows"), F.sum(F.col("revenue").cast("decimal(28,2)")).cast("decimal(38,2)")
+        .alias("revenue"), F.min(day).alias("first_date"), F.max(day).alias("last_date")).select(
+        F.lit(name).alias("table_name"), "*") for name, rows, owner, day in (
+        ("shelf_sales", sales, F.col("shelf_id"), F.col("date")),
+        ("market_payments", payments, F.col("market_id"), read_day("date")))]
+    return parts[0].unionByName(parts[1])
+
+
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str,
               args: dict | None = None) -> DataFrame:
     """Run caller SQL over the store's tables (registered as temporary views

@@ -276,10 +276,11 @@ def sectioned_lines(rows: DataFrame):
         count.alias("count"), revenue.alias("revenue"), F.col("_section").alias("date")])
 
 
-def daily_lines(rows: DataFrame):
+def daily_lines(docs: DataFrame):
     """Sale lines of one-day reports: date in row 4, item cells marked by class.
-    Returns ``(lines, rejects)``; a mail with an unreadable date is rejected whole."""
-    r = rows.where(F.col("layout") == F.lit(DAILY))
+    Returns ``(lines, rejects)``; a mail with an unreadable date, or without any
+    table row, is rejected whole."""
+    r = table_rows(docs).where(F.col("layout") == F.lit(DAILY))
     first_token = F.split(clean_whitespace(F.try_element_at("cells", F.lit(1))), " ")[0]
     doc = Window.partitionBy("source", "doc_id", "shelf_id")
     r = r.withColumn("_report_date", F.max(F.when(
@@ -301,8 +302,10 @@ def daily_lines(rows: DataFrame):
     lines, rejects = _split_outcome(items, reason, [
         "source", "doc_id", "pos", "shelf_id", name.alias("name"), count.alias("count"),
         revenue.alias("revenue"), F.col("_report_date").alias("date")])
-    bad_docs = (r.where(F.col("_report_date").isNull()).select("source", "doc_id", "shelf_id")
-                .distinct().select("source", "doc_id", "shelf_id", F.lit(None).cast("int")
+    no_rows = docs.where((F.col("status") == F.lit("accepted")) & (F.col("layout") == F.lit(DAILY))
+                         & (F.coalesce(F.size("rows"), F.lit(0)) <= 0))
+    bad_docs = (r.where(F.col("_report_date").isNull()).select("source", "doc_id", "shelf_id").distinct()
+                .unionByName(no_rows.select("source", "doc_id", "shelf_id")).select("source", "doc_id", "shelf_id", F.lit(None).cast("int")
                                    .alias("pos"), F.lit("bad_date").alias("reason"),
                                    F.lit(None).cast("string").alias("raw")))
     return lines, rejects.unionByName(bad_docs)
@@ -404,19 +407,16 @@ def parsed_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET):
     """All sale lines of all layouts (with ``layout``) and all rejects."""
     rows = table_rows(docs)
     s_lines, s_rej = sectioned_lines(rows)
-    d_lines, d_rej = daily_lines(rows)
+    d_lines, d_rej = daily_lines(docs)
     p_lines, p_rej = portal_lines(rows, count_offset)
     x_lines, x_rej = xlsx_lines(docs)
     lines = (s_lines.withColumn("layout", F.lit(SECTIONED))
              .unionByName(d_lines.withColumn("layout", F.lit(DAILY)))
              .unionByName(x_lines.drop("attachment").withColumn("layout", F.lit(DAILY)))
              .unionByName(p_lines.withColumn("layout", F.lit(PORTAL))))
-    # A one-day report without any table row has no date either.
-    no_rows = ((F.col("status") == F.lit("accepted")) & (F.col("layout") == F.lit(DAILY))
-               & (F.coalesce(F.size("rows"), F.lit(0)) <= 0))
-    doc_rejects = docs.where(~F.col("status").isin("accepted", "xlsx") | no_rows).select(
+    doc_rejects = docs.where(~F.col("status").isin("accepted", "xlsx")).select(
         "source", "doc_id", "shelf_id", F.lit(None).cast("int").alias("pos"),
-        F.when(no_rows, F.lit("bad_date")).otherwise(F.col("status")).alias("reason"), F.lit(None).cast("string").alias("raw"))
+        F.col("status").alias("reason"), F.lit(None).cast("string").alias("raw"))
     rejects = (doc_rejects.unionByName(s_rej).unionByName(d_rej).unionByName(p_rej)
                .unionByName(x_rej))
     return lines, rejects
@@ -452,28 +452,23 @@ def seen_through(lines: DataFrame) -> DataFrame:
     return lines.groupBy("shelf_id").agg(F.max("date").alias("seen_through"))
 
 
-def apply_cursors(lines: DataFrame, sales: DataFrame) -> DataFrame:
-    """Keep lines dated after their shop's cursor (latest committed date,
-    2000-01-01 without one).  The cursor table has one row per shop."""
-    cursors = sales.groupBy("shelf_id").agg(F.max("date").alias("_cursor"))
-    return (lines.join(cursors, "shelf_id", "left")
+def apply_cursors(lines: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Keep lines dated after their shop's cursor: ``last_date`` of its row in
+    ``cursors``, 2000-01-01 without one."""
+    return (lines.join(cursors.select("shelf_id", F.col("last_date").alias("_cursor")), "shelf_id", "left")
             .where(F.col("date") > F.coalesce("_cursor", F.lit(NO_CURSOR_DATE)))
             .drop("_cursor"))
 
 
-def ingest_shelf_reports(docs: DataFrame, sales: DataFrame,
-                         count_offset: int = DEFAULT_COUNT_OFFSET) -> DataFrame:
-    """New sale lines of a load: parse, drop report overlap, apply cursors."""
-    lines, _ = parsed_lines(docs, count_offset)
-    fresh = apply_cursors(drop_report_overlap(lines, docs), sales)
-    return fresh.select(*LINE_COLUMNS)
+def new_lines(lines: DataFrame, docs: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The parsed lines that a regular load adds: without report overlap, and
+    dated after the shops' cursors."""
+    return apply_cursors(drop_report_overlap(lines, docs), cursors).select(*LINE_COLUMNS)
 
 
-def backfill_shelf_reports(docs: DataFrame, sales: DataFrame,
-                           count_offset: int = DEFAULT_COUNT_OFFSET) -> DataFrame:
-    """Lines for (shop, day) pairs missing from the store, each pair taken
-    from the first document (per-shop landing order) that has it."""
-    lines, _ = parsed_lines(docs, count_offset)
+def missing_lines(lines: DataFrame, docs: DataFrame, sales: DataFrame) -> DataFrame:
+    """The parsed lines of (shop, day) pairs missing from the store, each pair
+    taken from the first document (per-shop landing order) that has it."""
     have = sales.select("shelf_id", "date").distinct()
     missing = lines.join(have, ["shelf_id", "date"], "left_anti")
     ordered = missing.join(_doc_order(docs), ["source", "doc_id", "shelf_id"])
@@ -505,7 +500,7 @@ def stage_sale_lines(spark, docs: DataFrame, staging_dir: str,
     — HTML and workbook — and portal), then read all staging back with the
     fixed line schema.  Rerunning overwrites the staging and gives the same rows."""
     lines, _ = parsed_lines(docs, count_offset)
-    sinks.write_staging(lines.withColumn("feed", F.col("layout")), staging_dir)
+    sinks.write_staging(lines.withColumn("feed", F.col("layout")), staging_dir, (SECTIONED, DAILY, PORTAL))
     return sinks.read_staging(spark, staging_dir)
 
 
@@ -520,8 +515,7 @@ def run_load(spark, mails: DataFrame, pages: DataFrame, shelves: DataFrame, stor
     own partitions.  Returns the appended store rows."""
     docs = decode_documents(mails, pages, shelves)
     lines, rejects = parsed_lines(docs, count_offset)
-    committed = sinks.store_sales(spark, store_dir, exclude_load=load_id)
-    fresh = apply_cursors(drop_report_overlap(lines, docs), committed).select(*LINE_COLUMNS)
+    fresh = new_lines(lines, docs, sinks.load_cursors(spark, store_dir, load_id))
     appended = sinks.append_sale_lines(spark, store_dir, fresh, load_id)
     sinks.write_rejects(rejects.select(*REJECT_COLUMNS), store_dir, load_id)
     return appended

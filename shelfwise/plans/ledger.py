@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import format_minute_ts
+from shelfwise.functions.calendar import format_minute_ts, read_date_time
 from shelfwise.functions.chat import registration_parts, sale_parts
 from shelfwise.operators.prefix import DEFAULT_BLOCK_SPAN, row_numbers, running_sum
 from shelfwise.plans.sessions import (
@@ -141,17 +141,18 @@ def stored_payments(sales: DataFrame) -> DataFrame:
         F.coalesce("username", F.lit("None")).alias("sender_name"))
 
 
-def register_markets(messages: DataFrame, admins: DataFrame, markets: DataFrame,
-                     salt: str = "shelfwise", chunk_span: int = DEFAULT_CHUNK_SPAN,
+def registrations(fold_rows: DataFrame) -> DataFrame:
+    """What admins typed while registering a fair, read field by field."""
+    return handled_by_mode(fold_rows, ADD_MARKET).select(
+        "seq", "ts", "chat_id", "text", *[c.alias(n) for n, c in registration_parts("text").items()])
+
+
+def register_markets(typed: DataFrame, markets: DataFrame, salt: str = "shelfwise",
                      block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """New fairs from admins' accepted registration messages, in seq order:
-    ids above every existing id, and fresh 10-hex-digit access codes (SHA-256
-    of a salt, the message's seq and time)."""
-    rows = handled_by_mode(session_fold(messages, admins, markets, chunk_span), ADD_MARKET)
-    parts = registration_parts("text")
-    accepted = rows.select("seq", "ts", *[c.alias(n) for n, c in parts.items()]) \
-        .where(F.col("ok"))
-    numbered = row_numbers(accepted, "seq", "_n", block_span=block_span)
+    """New fairs from accepted registrations, in seq order: ids above every
+    existing id, and fresh 10-hex-digit access codes (SHA-256 of a salt, the
+    message's seq and time)."""
+    numbered = row_numbers(typed.where(F.col("ok")), "seq", "_n", block_span=block_span)
     top = markets.agg(F.coalesce(F.max("market_id"), F.lit(0))).scalar()
     code = F.substring(F.sha2(F.concat_ws("|", F.lit(salt), F.col("seq").cast("string"),
                                           F.col("ts").cast("string")), 256), 1, 10)
@@ -163,13 +164,25 @@ def register_markets(messages: DataFrame, admins: DataFrame, markets: DataFrame,
             .orderBy("seq"))
 
 
-def registration_rejects(messages: DataFrame, admins: DataFrame, markets: DataFrame,
-                         chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
-    """Registration texts refused while a chat was registering a fair."""
-    rows = handled_by_mode(session_fold(messages, admins, markets, chunk_span), ADD_MARKET)
-    parts = registration_parts("text")
-    return (rows.select("seq", "chat_id", "text", parts["ok"].alias("ok"),
-                        parts["reason"].alias("reason"))
-            .where(~F.col("ok")).drop("ok"))
+def registration_rejects(typed: DataFrame) -> DataFrame:
+    """Refused registrations with their reason."""
+    return typed.where(~F.col("ok")).select("seq", "chat_id", "text", "reason")
+
+
+def stored_voids(ledger_msgs: DataFrame, payments: DataFrame) -> DataFrame:
+    """Stored payments that their own sellers voided in the chat, with
+    ``void_seq``, the first request that does so.
+
+    A request counts if it came inside its fair's window, from the payment's
+    sender and not before the payment; the payment may be of any fair.
+    Payments without a readable time stay.
+    """
+    asked = ledger_msgs.where(
+        (F.col("kind") == F.lit("void")) & ~F.coalesce(F.col("ts") < F.col("open_ts"), F.lit(False))
+        & ~F.coalesce(F.col("ts") > F.col("close_ts"), F.lit(False))).select(
+        F.col("void_id").alias("id"), F.col("chat_id").cast("string").alias("_chat"), "ts", "seq")
+    named = payments.join(asked, "id").where(
+        (F.trim("sender_id") == F.col("_chat")) & (read_date_time("date", "time") <= F.col("ts")))
+    return named.groupBy("id", "market_id", "date", "time", "revenue").agg(F.min("seq").alias("void_seq"))
 
 

@@ -47,19 +47,6 @@ SELECT m.market_id, m.name, p.id AS payment_id, p.date, p.time, p.revenue, p.cas
 FROM markets m LEFT JOIN market_payments p ON m.market_id = p.market_id
 """
 
-PAYMENT_TYPE_BY_DAY_SQL = """
-SELECT p.market_id, p.date,
-       CAST(SUM(CASE WHEN p.cash IN ('1', 't', 'true', 'True')
-                     THEN COALESCE(p.revenue, 0) ELSE 0 END) AS BIGINT) AS revenue_cash,
-       CAST(SUM(CASE WHEN p.cash IN ('0', 'f', 'false', 'False')
-                     THEN COALESCE(p.revenue, 0) ELSE 0 END) AS BIGINT) AS revenue_noncash,
-       CAST(SUM(COALESCE(p.revenue, 0)) AS BIGINT) AS revenue_total,
-       COUNT(*) AS num_payments
-FROM market_payments p
-WHERE p.market_id IN (SELECT market_id FROM markets)
-GROUP BY p.market_id, p.date
-"""
-
 CODE_OWNERS = "SELECT hash AS code, MIN(market_id) AS market_id FROM markets GROUP BY hash"
 
 MARKET_SUBTOTAL_SQL = f"""

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import in_year, month_day, year_month
+from shelfwise.functions.calendar import in_year, month_day, read_day, year_month
 
 MONEY = "decimal(28,2)"
 NO_CURSOR_DATE = dt.date(2000, 1, 1)
@@ -150,10 +150,36 @@ def top_products(sales: DataFrame, k: int = 5) -> DataFrame:
     return totals.orderBy(F.desc_nulls_last("total_sales"), F.asc("product_name")).limit(k)
 
 
-def advance_cursors(shelves: DataFrame, sales: DataFrame) -> DataFrame:
+def income_statement(sales: DataFrame, payments: DataFrame, year: int) -> DataFrame:
+    """One year's income from shops and fairs: a row per month with a line in
+    either table, and their means in a row ``average``.
+
+    A source counts 0 in months in which only the other has lines, but its mean
+    leaves these months out.  Lines of unknown shops and fairs count; null
+    revenue counts 0, and payments without a readable date count nowhere.
+    """
+    of_year = F.col("date").startswith(f"{year}-")  # reaches the scan, unlike the parsed date
+    paid = payments.where(of_year).select(read_day("date").alias("date"), "revenue")
+    months = [rows.where(in_year("date", year)).groupBy(year_month("date").alias("period")).agg(
+        F.sum(F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)")).cast("decimal(38,2)").alias(name))
+        for rows, name in ((sales, "shelf_revenue"), (paid, "market_revenue"))]
+    # at most twelve rows from here on
+    both = months[0].unionByName(months[1], allowMissingColumns=True).groupBy("period").agg(
+        F.max("shelf_revenue").alias("shelf"), F.max("market_revenue").alias("market"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    parts = {"shelf_revenue": F.col("shelf"), "market_revenue": F.col("market"),
+             "total_revenue": F.coalesce("shelf", zero) + F.coalesce("market", zero)}
+    monthly = both.select("period", *[F.coalesce(c, zero).cast("decimal(38,2)").alias(n) for n, c in parts.items()])
+    means = both.agg(F.count(F.lit(1)).alias("months"), *[
+        F.bround(F.avg(c.cast("decimal(30,2)")), 2).cast("decimal(38,2)").alias(n) for n, c in parts.items()])
+    return monthly.unionByName(means.where("months > 0").select(F.lit("average").alias("period"), *parts)).orderBy(
+        "period")
+
+
+def advance_cursors(shelves: DataFrame, cursors: DataFrame) -> DataFrame:
     """Per shop, the load cursor: the latest committed sale date (a running
-    maximum, so an older report never moves it back); 2000-01-01 when none."""
-    last = sales.groupBy("shelf_id").agg(F.max("date").alias("last_date"))
-    return (shelves.select("shelf_id").join(last, "shelf_id", "left")
+    maximum, so an older report never moves it back); 2000-01-01 when none.
+    ``cursors`` has the ``last_date`` of each shop with loaded lines."""
+    return (shelves.select("shelf_id").join(cursors.select("shelf_id", "last_date"), "shelf_id", "left")
             .select("shelf_id", "last_date",
                     F.coalesce("last_date", F.lit(NO_CURSOR_DATE)).alias("effective_date")))

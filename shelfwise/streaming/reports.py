@@ -4,7 +4,7 @@ Landed documents (one Parquet row per mail or page, in landing order) are
 read as a file stream.  Each micro-batch is decoded and parsed like the
 batch load; what it needs from earlier batches is read from their
 committed partitions: the last line date each shop's earlier documents
-reached (the overlap rule) and the lines already appended (the cursors).
+reached (the overlap rule) and the saved load cursors.
 Every output of batch ``n`` goes to ``batch_id=n`` partitions with dynamic
 overwrite, and appended store lines to load ``stream-<n>``, so a replayed
 batch appends nothing twice.
@@ -60,9 +60,8 @@ def load_batch(spark: SparkSession, landed: DataFrame, shelves: DataFrame,
     prior_seen = (_earlier(spark, f"{out_dir}/seen", SEEN_SCHEMA, batch_id)
                   .groupBy("shelf_id").agg(F.max("seen_through").alias("seen_through")))
     kept = ingest.drop_report_overlap(lines, docs, prior_seen)
-    committed = sinks.store_sales(spark, out_dir, exclude_load=f"stream-{batch_id}") \
-        .unionByName(initial_sales.select(*sinks.SHELF_SALES.fieldNames()))
-    fresh = ingest.apply_cursors(kept, committed).select(*ingest.LINE_COLUMNS).persist()
+    cursors = sinks.load_cursors(spark, out_dir, f"stream-{batch_id}", initial_sales)
+    fresh = ingest.apply_cursors(kept, cursors).select(*ingest.LINE_COLUMNS).persist()
     try:
         _write_batch(fresh, f"{out_dir}/lines", batch_id)
         _write_batch(ingest.seen_through(lines), f"{out_dir}/seen", batch_id)

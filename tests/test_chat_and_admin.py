@@ -49,18 +49,16 @@ def test_sale_messages(spark):
 
 
 def test_registrations(spark):
-    texts = ["Ярмарка у реки, 2025-07-20-12:00, 2025-07-20-19:00",
-             "Big  Fair, 2025-7-2-9:05, 2025-07-03-19:00, Main St, 5",
-             "fair, 20.07.2025, 2025-07-20-19:00", "fair, 2025-07-20-12:00",
-             "late, 2025-07-20-19:00, 2025-07-19-10:00,"]
-    got = {r.seq: r for r in chat.parse_market_registrations(_messages(spark, texts)).collect()}
-    assert (got[1].ok, got[1].name, got[1].start_ts, got[1].end_ts, got[1].location) == (
-        True, "ярмарка у реки", dt.datetime(2025, 7, 20, 12), dt.datetime(2025, 7, 20, 19), None)
-    assert (got[2].name, got[2].start_ts, got[2].location) == (
-        "big fair", dt.datetime(2025, 7, 2, 9, 5), "main st 5")
-    assert (got[3].ok, got[3].reason, got[3].name) == (False, "bad_start", None)
-    assert (got[4].ok, got[4].reason) == (False, "bad_end")
-    assert (got[5].ok, got[5].location) == (True, None)
+    # Made-up registrations: a complete one, one with a place in two parts, and faulty ones.
+    texts = ["Осенний  базар,2026-10-03-08:45,2026-10-04-21:30", "Maker MARKET, 2026-4-9-7:05, 2026-04-11-16:00, Pier 3, gate B",
+             "stall, 03/10/2026, 2026-10-04-21:30", "stall, 2026-10-03-08:45",
+             "back to front, 2026-10-04-21:30, 2026-10-03-08:45,"]
+    got = [r for r in chat.parse_market_registrations(_messages(spark, texts)).orderBy("seq").collect()]
+    assert [(r.ok, r.reason, r.name, r.location) for r in got] == [
+        (True, None, "осенний базар", None), (True, None, "maker market", "pier 3 gate b"),
+        (False, "bad_start", None, None), (False, "bad_end", None, None), (True, None, "back to front", None)]
+    assert (got[0].start_ts, got[0].end_ts) == (dt.datetime(2026, 10, 3, 8, 45), dt.datetime(2026, 10, 4, 21, 30))
+    assert got[1].start_ts == dt.datetime(2026, 4, 9, 7, 5)
 
 
 @pytest.mark.parametrize("eps", [0.001, 0.05])

@@ -37,6 +37,16 @@ def test_an_html_part_with_a_name_is_the_body():
     assert [name for name, _ in attachments] == ["report.html"]
 
 
+def test_payment_types_of_a_fair_by_day(spark):
+    fairs = spark.createDataFrame([(4,)], "market_id bigint")
+    paid = spark.createDataFrame(
+        [(4, "2025-05-02", 30, "t"), (4, "2025-05-02", 12, "False"), (4, "2025-05-02", None, "True"),
+         (4, "2025-05-01", 9, "maybe"), (8, "2025-05-01", 1000, "True")],
+        "market_id bigint, date string, revenue bigint, cash string")
+    assert [tuple(r) for r in markets.payment_type_by_day(fairs, paid).collect()] == [
+        (4, "2025-05-01", 0, 0, 9, 1), (4, "2025-05-02", 30, 12, 42, 3)]
+
+
 def test_revenue_split_of_a_fair(spark):
     fairs = spark.createDataFrame([(1, "spring FAIR", "d1"), (2, "empty", "d2")],
                                   "market_id bigint, name string, start_date string")

@@ -107,11 +107,13 @@ def test_lines_round_trip(docs):
 def test_overlap_and_cursor(spark, docs):
     sales = spark.createDataFrame(
         [(1, 1, "old", 1, Decimal("1.00"), dt.date(2025, 7, 1))], SHELF_SALES)
+    lines, _ = ingest.parsed_lines(docs)
+    cursors = sales.selectExpr("shelf_id", "date AS last_date")
     got = sorted((r.doc_id, r.name, r.date) for r in
-                 ingest.ingest_shelf_reports(docs, sales).collect())
+                 ingest.new_lines(lines, docs, cursors).collect())
     assert (1, "Cat pin", dt.date(2025, 7, 1)) not in got
     assert got.count((1, "Card", dt.date(2025, 7, 2))) == 2
-    back = sorted((r.doc_id, r.name) for r in ingest.backfill_shelf_reports(docs, sales).collect())
+    back = sorted((r.doc_id, r.name) for r in ingest.missing_lines(lines, docs, sales).collect())
     assert (1, "Cat pin") not in back and (10, "Wolf sticker") in back
 
 

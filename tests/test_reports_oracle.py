@@ -4,7 +4,7 @@ the same tables."""
 import pytest
 
 from shelfwise import jobs
-from shelfwise.plans import chat_sql, markets_sql, reports_sql
+from shelfwise.plans import chat_sql, markets_sql, repairs_sql, reports_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -26,7 +26,6 @@ CASES = [
     ("list_markets", markets_sql.LIST_MARKETS_SQL, True),
     ("market_status", markets_sql.MARKET_STATUS_SQL, False),
     ("markets_with_sales", markets_sql.MARKETS_WITH_SALES_SQL, False),
-    ("payment_type_by_day", markets_sql.PAYMENT_TYPE_BY_DAY_SQL, False),
     ("market_subtotal", markets_sql.MARKET_SUBTOTAL_SQL, False),
     ("sales_by_market_code", markets_sql.SALES_BY_MARKET_CODE_SQL, False),
     ("market_sales_by_day", markets_sql.MARKET_SALES_BY_DAY_SQL, False),
@@ -39,6 +38,10 @@ CASES = [
     ("parse_void_messages", chat_sql.PARSE_VOID_MESSAGES_SQL, False),
     ("filter_admin_requests", chat_sql.FILTER_ADMIN_REQUESTS_SQL, False),
     ("check_sale_owner", chat_sql.CHECK_SALE_OWNER_SQL, False),
+    ("remove_double_loads", repairs_sql.REMOVE_DOUBLE_LOADS_SQL, False),
+    ("product_catalogue", repairs_sql.PRODUCT_CATALOGUE_SQL, False),
+    ("income_statement", repairs_sql.INCOME_STATEMENT_SQL, False),
+    ("migrate_legacy_store", repairs_sql.MIGRATE_LEGACY_STORE_SQL, False),
     ("parse_market_registrations", chat_sql.PARSE_MARKET_REGISTRATIONS_SQL, False),
 ]
 

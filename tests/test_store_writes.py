@@ -35,8 +35,10 @@ def test_chat_payments_voids_and_refusals_are_stored(spark, tiny, store):
     for _ in range(2):
         rows = jobs.market_ledger(spark, tiny, store)
     by_outcome = {r.outcome: r["count"] for r in rows.groupBy("outcome").count().collect()}
-    assert sinks.store_market_payments(spark, store).count() == by_outcome.pop("recorded")
-    assert spark.read.parquet(f"{store}/payment_voids").count() == by_outcome.pop("voided")
+    recorded, voided = by_outcome.pop("recorded"), by_outcome.pop("voided")
+    assert spark.read.parquet(f"{store}/market_payments_loads").count() == recorded
+    assert spark.read.parquet(f"{store}/payment_voids").count() == voided > 0
+    assert sinks.store_market_payments(spark, store).count() == recorded - voided
     assert spark.read.parquet(f"{store}/chat_rejects").count() == sum(by_outcome.values())
 
 
