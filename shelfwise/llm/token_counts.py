@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLITS = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RULES = ("first", "most")
 
+# Unicode white space in runs that are too long for the tokenizer's pattern.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -35,6 +39,19 @@ def load_encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a whole text.  The pattern would overflow on a very long run
+    of white space, so such a run is cut out where the pattern cuts it: all of it
+    is one piece, but for its last character if a word follows."""
+    tokens, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoder.encode_ordinary(text[start:run.start()])
+        tokens += encoder._encode_single_piece(text[run.start():end])
+        start = end
+    return tokens + encoder.encode_ordinary(text[start:])
+
+
 def allocate(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section.  ``first``: a token counts where its first byte lies;
     ``most``: where most of its bytes lie, the earlier section on a tie."""
@@ -78,7 +95,7 @@ def count_tokens(docs: DataFrame, sections: Column, ranks_path: str | None = Non
             for row, parts in enumerate(batch.column(1)):
                 parts = [p or "" for p in parts.as_py() or [""]]
                 n_bytes = np.array([len(p.encode()) for p in parts])
-                tokens = np.array(encoder.encode_ordinary("".join(parts)), np.int64)
+                tokens = np.array(encode(encoder, "".join(parts)), np.int64)
                 rows.append(np.full(len(parts), row))
                 numbers.append(np.arange(len(parts)))
                 sizes.append(n_bytes)
