@@ -25,9 +25,9 @@ from shelfwise.llm.tables import keep_texts
 TRAINING_ROWS = 10_000
 PRIOR_SHARE = 0.01
 LEAST_Z = 2.5
-LEAST_SCORE = 4.0
+LEAST_SCORE = 3.0
 OTHER_SCORE = -0.05
-CHANCE = 0.005
+CHANCE = 0.001
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 4  # letters of a beginning, which is written with a hyphen
 
@@ -47,7 +47,8 @@ def segments(positions: np.ndarray, scores: np.ndarray, other: float) -> list[tu
     """All maximal scoring segments (Ruzzo and Tompa), as first word, word after
     the last, and score.  ``positions`` are the words with a score of their own;
     every other word scores ``other``, which is below 0."""
-    found: list[tuple[int, int, float, float]] = []
+    # start, end, total before and after, and the nearest earlier segment that begins lower
+    found: list[tuple[int, int, float, float, int]] = []
     total, after = 0.0, 0
     for at, score in zip(positions.tolist(), scores.tolist(), strict=True):
         total += other * (at - after)
@@ -56,17 +57,18 @@ def segments(positions: np.ndarray, scores: np.ndarray, other: float) -> list[tu
             total += score
             continue
         start, left, total = at, total, total + score
-        while found:
-            # the nearest earlier segment that begins lower; it takes in the new one if it ends lower
-            k = len(found) - 1
+        k = len(found) - 1
+        while True:
             while k >= 0 and found[k][2] >= left:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            start, left = found[k][0], found[k][2]
+            # it ends lower than the new one, and takes it in
+            start, _, left, _, lower = found[k]
             del found[k:]
-        found.append((start, after, left, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+            k = lower
+        found.append((start, after, left, total, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def _scan(text: str | None, model: Model) -> tuple[int, list[tuple[int, int, float]]]:
