@@ -141,6 +141,24 @@ def test_segments_are_the_maximal_ones():
     assert got == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]  # the example of Ruzzo and Tompa
 
 
+def test_segments_match_the_definition():
+    """The best segment, then the best ones left and right of it, and so on."""
+    def split(start, end):
+        sums = {(a, b): sum(scores[a:b]) for a in range(start, end) for b in range(a + 1, end + 1)}
+        best = max(sums.values(), default=0)
+        if best <= 0:
+            return []
+        a, b = min((s for s in sums if sums[s] == best), key=lambda s: s[1] - s[0])
+        return [*split(start, a), (a, b, best), *split(b, end)]
+
+    rng = random.Random(9)
+    for n in [*range(8), *[30] * 40]:
+        scores = [rng.choice([-1, rng.randrange(-40, 30) + 2 ** -(i + 5)]) for i in range(n)]
+        own = [i for i in range(n) if scores[i] != -1]
+        got = toxicity.segments(np.array(own, int), np.array([scores[i] for i in own], float), -1.0)
+        assert got == split(0, n)
+
+
 def test_toxicity_on_texts_held_out(spark):
     rng = random.Random(5)  # the insults are made up for this test
 
@@ -157,14 +175,34 @@ def test_toxicity_on_texts_held_out(spark):
     assert [r.score for r in toxicity.score_documents(empty, model).collect()] == [0.0, 0.0]
 
 
-def test_token_counts_add_up_to_the_whole_text(docs):
-    got = token_counts.count_tokens(docs, token_counts.by_line(F.col("text")), rule="most")
-    ranks = f"{os.environ['TOKENIZER_DIR']}/{token_counts.RANKS}"
-    encoder, _ = token_counts.load_encoder(ranks)
-    assert got.agg(F.sum("n_tokens")).first()[0] == sum(
-        len(encoder.encode_ordinary(r.text or "")) for r in docs.collect())
-    assert token_counts.allocate(np.array([2, 6, 7]), np.array([3, 3, 7]), "first").tolist() == [2, 0, 1]
-    assert token_counts.allocate(np.array([2, 6, 7]), np.array([3, 3, 7]), "most").tolist() == [1, 0, 2]
+@pytest.fixture(scope="module")
+def encoder():
+    return token_counts.load_encoder(f"{os.environ['TOKENIZER_DIR']}/{token_counts.RANKS}")[0]
+
+
+@pytest.mark.parametrize("rule", token_counts.RULES)
+def test_tokens_of_every_line_match_a_plain_loop(docs, encoder, rule):
+    expected = []
+    for r in docs.collect():
+        lines = [x.encode() for x in re.split("(?<=\n)", r.text or "")]
+        home = [i for i, line in enumerate(lines) for _ in line]
+        counts, at = [0] * len(lines), 0
+        for token in encoder.encode_ordinary(r.text or ""):
+            size = len(encoder.decode_single_token_bytes(token))
+            over = home[at:at + size]
+            counts[over[0] if rule == "first" else max(sorted(set(over)), key=over.count)] += 1
+            at += size
+        expected += [(str(r.doc_id), i, len(line), n) for i, (line, n) in enumerate(zip(lines, counts, strict=True))]
+    got = token_counts.count_tokens(docs, token_counts.by_line(F.col("text")), rule=rule)
+    assert sorted((str(r[0]), *r[1:]) for r in got.collect()) == sorted(expected)
+
+
+def test_very_long_blanks_are_counted(spark, encoder):
+    for text in ("a" + " " * 1500 + "b", "\n" * 1001, "x " + "\t \n" * 700 + " y" + "\u3000" * 1200 + "\n", " " * 1200 + "\x1f"):
+        assert token_counts.encode(encoder, text) == encoder.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b"), (2, "\n" * 1_000_000)], "doc_id int, text string")
+    got = token_counts.count_tokens(docs, F.array("text")).orderBy("doc_id").collect()
+    assert [r.n_bytes for r in got] == [1_000_002, 1_000_000] and min(r.n_tokens for r in got) > 100
 
 
 def test_shards_fit_and_hold_every_row(spark, docs):
@@ -177,12 +215,27 @@ def test_shards_fit_and_hold_every_row(spark, docs):
     assert sharding.assign_shards(rows.limit(0)).count() == 0
 
 
-def test_lines_of_a_site_go_if_most_pages_have_them(spark):
-    rows = [(i, "a.org" if i < 20 else None, f"Menu\nonly {i}\n\n" + "rare\n" * (i < 2)) for i in range(25)]
-    pages = spark.createDataFrame([*rows, (99, "a.org", None)], "page_id int, host string, text string")
-    got = {r.page_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_boilerplate(
-        pages, F.col("host"), F.col("text")).collect()}
-    assert got[0] == (3, 1, "only 0\nrare") and got[24] == (2, 0, "Menu\nonly 24") and got[99] == (0, 0, "")
+def test_lines_of_a_site_go_as_by_a_plain_loop(spark):
+    rng = random.Random(6)
+    hosts = ["big.org"] * 60 + ["small.org"] * 4 + ["two.org"] * 2 + ["one.org", None, None]
+    rows = []
+    for i, host in enumerate(hosts):
+        lines = ["Menu", "\tMenu\xa0\r", " \r", f"only {i}", *rng.sample(["a", "b", "c d", "e"], rng.randrange(4)), "a" * (i % 9 == 0)]
+        rows.append((i, host, "\n".join(rng.sample(lines, len(lines)))))
+    rows.append((99, "big.org", None))
+    split = {i: (host or "", [x.strip() for x in (text or "").split("\n") if x.strip()]) for i, host, text in rows}
+
+    def kept(host, line):
+        pages = [lines for h, lines in split.values() if h == host]
+        containing = sum(line in lines for lines in pages)
+        return containing < 2 or containing <= 0.2 * len(pages)
+
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "page_id int, host string, text string").repartition(3),
+                                      F.col("host"), F.col("text"))
+    left = {i: [x for x in lines if kept(host, x)] for i, (host, lines) in split.items()}
+    assert {r.page_id: (r.n_lines, r.n_dropped, r.text) for r in got.collect()} == {
+        i: (len(lines), len(lines) - len(left[i]), "\n".join(left[i])) for i, (_, lines) in split.items()}
+    assert "Menu" not in left[0] + left[61] + left[65] and "Menu" in left[66]
 
 
 def test_raking_meets_every_target(spark, docs):

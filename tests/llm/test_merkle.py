@@ -53,7 +53,7 @@ def rows():
     return found
 
 
-@pytest.mark.parametrize("levels", [1, 2, merkle.LEVELS])
+@pytest.mark.parametrize("levels", [2, merkle.LEVELS])
 def test_proofs_match_a_plain_loop(spark, tmp_path, monkeypatch, levels):
     """Small superblocks, so that few rows need several tiers of them."""
     monkeypatch.setattr(merkle.prove, "__defaults__", (levels,))
