@@ -343,7 +343,7 @@ def ingest_sectioned_report(spark: SparkSession, tables_dir: str, store_dir: str
                             load_id: str = "sectioned") -> DataFrame:
     """Lines of sectioned mail; rows that cannot be read go to the store's rejects."""
     _, docs = _documents(spark, tables_dir, pages=False)
-    lines, rejects = ingest.sectioned_lines(ingest.table_rows(docs))
+    lines, rejects = ingest.split_outcome(ingest.sectioned_lines(docs))
     sinks.write_rejects(rejects, _store_dir(spark, store_dir), load_id)
     return _mail_lines(lines)
 
@@ -352,13 +352,13 @@ def ingest_daily_report(spark: SparkSession, tables_dir: str, store_dir: str | N
                         load_id: str = "daily") -> DataFrame:
     """Lines of one-day mail; rows and mails that cannot be read go to the rejects."""
     _, docs = _documents(spark, tables_dir, pages=False)
-    lines, rejects = ingest.daily_lines(docs)
+    lines, rejects = ingest.split_outcome(*ingest.daily_lines(docs))
     sinks.write_rejects(rejects, _store_dir(spark, store_dir), load_id)
     return _mail_lines(lines)
 
 
 def ingest_portal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines, _ = ingest.portal_lines(ingest.table_rows(_documents(spark, tables_dir, mails=False)[1]))
+    lines, _ = ingest.split_outcome(ingest.portal_lines(_documents(spark, tables_dir, mails=False)[1]))
     return lines.select("doc_id", "pos", "shelf_id", "name", "count", "revenue", "date")
 
 
@@ -366,8 +366,10 @@ def ingest_xlsx_report(spark: SparkSession, tables_dir: str, store_dir: str | No
                        load_id: str = "xlsx") -> DataFrame:
     """Lines of workbooks; rows and workbooks that cannot be read go to the rejects."""
     _, docs = _documents(spark, tables_dir, pages=False)
-    sinks.write_rejects(ingest.xlsx_lines(docs)[1], _store_dir(spark, store_dir), load_id)
-    return ingest.xlsx_report(docs)
+    lines, rejects = ingest.split_outcome(*ingest.xlsx_lines(docs))
+    sinks.write_rejects(rejects, _store_dir(spark, store_dir), load_id)
+    return lines.select(F.col("doc_id").alias("uid"), "attachment", F.col("pos").alias("row"), "shelf_id", "name",
+                        "count", "revenue", "date")
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

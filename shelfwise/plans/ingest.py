@@ -233,193 +233,176 @@ def html_table_rows(docs: DataFrame) -> DataFrame:
 
 
 # --- layout parsers ------------------------------------------------------------
-
-def _raw_row(cells: Column) -> Column:
-    return F.array_join(cells, " | ")
-
-
-def _split_outcome(df: DataFrame, reason: Column, line_cols: list[Column]):
-    tagged = df.withColumn("_reason", reason)
-    lines = tagged.where(F.col("_reason").isNull()).select(*line_cols)
-    rejects = tagged.where(F.col("_reason").isNotNull()).select(
-        "source", "doc_id", "shelf_id", F.col("pos").cast("int").alias("pos"),
-        F.col("_reason").alias("reason"), F.col("_raw").alias("raw"))
-    return lines, rejects
-
-
-def sectioned_lines(rows: DataFrame):
-    """Sale lines of sectioned reports: a date row opens a section; an item
-    row is name … count, revenue.  Returns ``(lines, rejects)``."""
-    r = rows.where((F.col("layout") == F.lit(SECTIONED)) & (F.col("pos") >= SECTIONED_HEADER_ROWS)
-                   & (F.col("pos") < F.col("n_rows") - 1))
-    filled = F.filter("cells", lambda c: c != F.lit(""))
-    first = F.try_element_at(filled, F.lit(1))
-    is_date_row = F.coalesce(first.rlike(DATE_IN_TEXT), F.lit(False))
-    row_date = F.try_to_date(first, "dd.MM.yyyy")
-    doc = Window.partitionBy("source", "doc_id", "shelf_id").orderBy("pos") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = (r.withColumn("_filled", filled).withColumn("_date_row", is_date_row)
-         .withColumn("_section", F.last(F.when(is_date_row, row_date), ignorenulls=True).over(doc))
-         .withColumn("_raw", _raw_row(F.col("cells"))))
-    n = F.size("_filled")
-    count = parse_local_count(F.try_element_at("_filled", F.lit(-2)))
-    revenue = parse_local_amount(F.try_element_at("_filled", F.lit(-1)))
-    reason = (F.when(F.col("_date_row"), F.when(row_date.isNull(), F.lit("bad_date")))
-              .when(F.col("_section").isNull(), F.lit("no_section_date"))
-              .when(n < 3, F.lit("bad_number"))
-              .when(count.isNull() | revenue.isNull(), F.lit("bad_number")))
-    r = r.withColumn("_reason_all", F.when(F.col("_date_row") & row_date.isNotNull(), F.lit("-"))
-                     .otherwise(reason))
-    r = r.where(F.col("_reason_all").isNull() | (F.col("_reason_all") != F.lit("-")))
-    return _split_outcome(r, F.col("_reason_all"), [
-        "source", "doc_id", "pos", "shelf_id", F.try_element_at("_filled", F.lit(1)).alias("name"),
-        count.alias("count"), revenue.alias("revenue"), F.col("_section").alias("date")])
-
-
-def daily_lines(docs: DataFrame):
-    """Sale lines of one-day reports: date in row 4, item cells marked by class.
-    Returns ``(lines, rejects)``; a mail with an unreadable date, or without any
-    table row, is rejected whole."""
-    r = table_rows(docs).where(F.col("layout") == F.lit(DAILY))
-    first_token = F.split(clean_whitespace(F.try_element_at("cells", F.lit(1))), " ")[0]
-    doc = Window.partitionBy("source", "doc_id", "shelf_id")
-    r = r.withColumn("_report_date", F.max(F.when(
-        F.col("pos") == DAILY_DATE_ROW, F.try_to_date(first_token, "dd.MM.yyyy"))).over(doc))
-    zipped = F.arrays_zip(F.col("cells").alias("c"), F.col("classes").alias("k"))
-
-    def marked(cls):
+#
+# Each returns a row per item row, with ``reason`` null for a sale line and the
+# text of the row in ``raw``.  What holds for a whole document (its date, its
+# sections, where its items end) is worked out inside the document's arrays, so
+# nothing is shuffled before the rows are spread out.
+
+def _accepted(docs: DataFrame, layout: str) -> DataFrame:
+    return docs.where((F.col("status") == F.lit("accepted")) & (F.col("layout") == F.lit(layout)))
+
+
+def _read(items: DataFrame, layout: str, reason: Column, **line: Column) -> DataFrame:
+    attachment = F.col("attachment") if "attachment" in items.columns else F.lit(None).cast("string")
+    return items.select("source", "doc_id", F.col("pos").cast("int").alias("pos"), "shelf_id",
+                        *[c.alias(n) for n, c in line.items()], F.lit(layout).alias("layout"),
+                        attachment.alias("attachment"), reason.alias("reason"), "raw")
+
+
+def _refused(docs: DataFrame, reason: Column, raw: Column | None = None) -> DataFrame:
+    """Documents, or attachments, that are rejected whole."""
+    return docs.select("source", "doc_id", "shelf_id", reason.alias("reason"),
+                       (F.lit(None).cast("string") if raw is None else raw).alias("raw"))
+
+
+def sectioned_lines(docs: DataFrame) -> DataFrame:
+    """Items of sectioned reports: a date row opens a section; an item row is
+    name … count, revenue."""
+    def day(r: Column) -> Column:
+        first = F.try_element_at(r["filled"], F.lit(1))
+        return F.when(first.rlike(DATE_IN_TEXT), F.try_to_date(first, "dd.MM.yyyy"))
+
+    body = F.slice("rows", SECTIONED_HEADER_ROWS + 1, F.greatest(F.size("rows") - 1 - SECTIONED_HEADER_ROWS, F.lit(0)))
+    docs = _accepted(docs, SECTIONED).select("source", "doc_id", "shelf_id", F.transform(body, lambda r, i: F.struct(
+        i.alias("at"), r["cells"].alias("cells"), F.filter(r["cells"], lambda c: c != F.lit("")).alias("filled")))
+        .alias("items"))
+    before = F.array(F.struct(F.lit(-1).alias("at"), F.lit(None).cast("date").alias("day")))
+    opened = F.transform(F.filter("items", lambda r: day(r).isNotNull()),
+                         lambda r: F.struct(r["at"].alias("at"), day(r).alias("day")))
+    docs = docs.withColumn("sections", F.concat(before, opened))
+
+    def rows_of(section: Column, k: Column) -> Column:
+        end = F.coalesce(F.try_element_at("sections", k + 2)["at"], F.size("items"))
+        return F.transform(F.slice("items", section["at"] + 2, end - section["at"] - 1),
+                           lambda r: F.struct(r.alias("row"), section["day"].alias("day")))
+
+    items = docs.select("source", "doc_id", "shelf_id", F.explode(F.flatten(F.transform("sections", rows_of)))
+                        .alias("item")).select(
+        "source", "doc_id", "shelf_id", (F.col("item.row.at") + SECTIONED_HEADER_ROWS).alias("pos"), "item.day",
+        "item.row.filled", F.array_join("item.row.cells", " | ").alias("raw"))
+    first = F.try_element_at("filled", F.lit(1))
+    count = parse_local_count(F.try_element_at("filled", F.lit(-2)))
+    revenue = parse_local_amount(F.try_element_at("filled", F.lit(-1)))
+    reason = (F.when(first.rlike(DATE_IN_TEXT), F.lit("bad_date"))
+              .when(F.col("day").isNull(), F.lit("no_section_date"))
+              .when((F.size("filled") < 3) | count.isNull() | revenue.isNull(), F.lit("bad_number")))
+    return _read(items, SECTIONED, reason, name=first, count=count, revenue=revenue, date=F.col("day"))
+
+
+def daily_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Items of one-day reports (date in row 4, item cells marked by class), and
+    the mails that are rejected whole because they have no readable date."""
+    date_cell = F.try_element_at(F.try_element_at("rows", F.lit(DAILY_DATE_ROW + 1))["cells"], F.lit(1))
+    docs = _accepted(docs, DAILY).withColumn(
+        "date", F.try_to_date(F.split(clean_whitespace(date_cell), " ")[0], "dd.MM.yyyy"))
+    items = docs.where(F.col("date").isNotNull()).select(
+        "source", "doc_id", "shelf_id", "date", F.size("rows").alias("n_rows"), F.posexplode("rows").alias("pos", "row")) \
+        .where((F.col("pos") >= DAILY_FIRST_ITEM_ROW) & (F.col("pos") < F.col("n_rows") - 1))
+    zipped = F.arrays_zip(F.col("row.cells").alias("c"), F.col("row.classes").alias("k"))
+
+    def marked(cls: str) -> Column:
         return F.transform(F.filter(zipped, lambda z: z["k"] == F.lit(cls)), lambda z: z["c"])
-    markers = (F.when(F.size(marked(DAILY_MARKERS[0])) > 0, marked(DAILY_MARKERS[0]))
-               .when(F.size(marked(DAILY_MARKERS[1])) > 0, marked(DAILY_MARKERS[1])))
-    items = r.where((F.col("pos") >= DAILY_FIRST_ITEM_ROW) & (F.col("pos") < F.col("n_rows") - 1)
-                    & F.col("_report_date").isNotNull())
-    items = items.withColumn("_markers", markers).withColumn("_raw", _raw_row(F.col("cells")))
-    count = parse_local_count(F.try_element_at("_markers", F.lit(1)))
-    revenue = parse_local_amount(F.try_element_at("_markers", F.lit(-1)))
-    reason = (F.when(F.col("_markers").isNull(), F.lit("no_marker"))
+
+    items = items.select("*", F.array_join("row.cells", " | ").alias("raw"), F.coalesce(
+        *[F.when(F.size(marked(cls)) > 0, marked(cls)) for cls in DAILY_MARKERS]).alias("markers"))
+    count = parse_local_count(F.try_element_at("markers", F.lit(1)))
+    revenue = parse_local_amount(F.try_element_at("markers", F.lit(-1)))
+    reason = (F.when(F.col("markers").isNull(), F.lit("no_marker"))
               .when(count.isNull() | revenue.isNull(), F.lit("bad_number")))
-    name = F.trim(strip_outline_number(F.try_element_at("cells", F.lit(1))))
-    lines, rejects = _split_outcome(items, reason, [
-        "source", "doc_id", "pos", "shelf_id", name.alias("name"), count.alias("count"),
-        revenue.alias("revenue"), F.col("_report_date").alias("date")])
-    no_rows = docs.where((F.col("status") == F.lit("accepted")) & (F.col("layout") == F.lit(DAILY))
-                         & (F.coalesce(F.size("rows"), F.lit(0)) <= 0))
-    bad_docs = (r.where(F.col("_report_date").isNull()).select("source", "doc_id", "shelf_id").distinct()
-                .unionByName(no_rows.select("source", "doc_id", "shelf_id")).select("source", "doc_id", "shelf_id", F.lit(None).cast("int")
-                                   .alias("pos"), F.lit("bad_date").alias("reason"),
-                                   F.lit(None).cast("string").alias("raw")))
-    return lines, rejects.unionByName(bad_docs)
-
-
-def portal_lines(rows: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET):
-    """Sale lines of portal pages: the row's words less the first two; revenue
-    is the last word, count the ``count_offset``-th from the end, name the
-    words before it.  Returns ``(lines, rejects)``."""
-    r = rows.where((F.col("layout") == F.lit(PORTAL)) & (F.col("pos") >= 1)
-                   & (F.col("pos") < F.col("n_rows") - 1))
+    name = F.trim(strip_outline_number(F.try_element_at("row.cells", F.lit(1))))
+    return (_read(items, DAILY, reason, name=name, count=count, revenue=revenue, date=F.col("date")),
+            _refused(docs.where(F.col("date").isNull()), F.lit("bad_date")))
+
+
+def portal_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET) -> DataFrame:
+    """Items of portal pages: the row's words less the first two; revenue is the
+    last word, count the ``count_offset``-th from the end, name the words before it."""
+    items = table_rows(_accepted(docs, PORTAL)).where((F.col("pos") >= 1) & (F.col("pos") < F.col("n_rows") - 1))
     tokens = F.split(F.array_join("cells", " "), " ")
     rest = F.slice(tokens, PORTAL_DROPPED_TOKENS + 1,
                    F.greatest(F.size(tokens) - PORTAL_DROPPED_TOKENS, F.lit(0)))
-    r = r.withColumn("_rest", rest).withColumn("_raw", F.array_join("cells", " "))
-    n = F.size("_rest")
-    count = parse_local_count(F.try_element_at("_rest", F.lit(-count_offset)))
-    revenue = parse_local_amount(F.try_element_at("_rest", F.lit(-1)))
-    name = F.array_join(F.slice("_rest", 1, F.greatest(n - count_offset, F.lit(0))), " ")
+    items = items.withColumn("rest", rest).withColumn("raw", F.array_join("cells", " "))
+    n = F.size("rest")
+    count = parse_local_count(F.try_element_at("rest", F.lit(-count_offset)))
+    revenue = parse_local_amount(F.try_element_at("rest", F.lit(-1)))
+    name = F.array_join(F.slice("rest", 1, F.greatest(n - count_offset, F.lit(0))), " ")
     reason = (F.when(n < count_offset + 1, F.lit("too_few_tokens"))
               .when(count.isNull() | revenue.isNull(), F.lit("bad_number")))
-    return _split_outcome(r, reason, [
-        "source", "doc_id", "pos", "shelf_id", name.alias("name"), count.alias("count"),
-        revenue.alias("revenue"), F.col("report_date").alias("date")])
+    return _read(items, PORTAL, reason, name=name, count=count, revenue=revenue, date=F.col("report_date"))
 
 
 WHOLE_NUMBER = r"^[+-]?\d+(\.0+)?$"
 
 
-def xlsx_lines(docs: DataFrame):
-    """Sale lines of workbook reports (daily mail whose HTML has no table).
+def xlsx_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Items of workbook reports (daily mail whose HTML has no table), and the
+    workbooks that are rejected whole because they have no readable date.
+
     Item rows lie between the consignor row and the first total row; of four
-    unlabelled numbers the smallest is the count, and among the distinct
-    others revenue is the smaller of two or the middle of three.  Returns
-    ``(lines, rejects)`` with ``pos`` the 1-based sheet row."""
-    sheets = (docs.where(F.col("status") == F.lit("xlsx"))
-              .select(F.col("doc_id").alias("uid"), "shelf_id", F.explode("xlsx").alias("a"))
-              .select("uid", "shelf_id", F.col("a.filename").alias("attachment"),
-                      F.col("a.sheet").alias("sheet")))
-    cells = sheets.select("uid", "shelf_id", "attachment",
-                          F.explode_outer("sheet").alias("s")) \
-        .select("uid", "shelf_id", "attachment", F.col("s.row").alias("row"),
-                F.col("s.cells").alias("cells"))
-    book = Window.partitionBy("uid", "shelf_id", "attachment")
+    unlabelled numbers the smallest is the count, and among the distinct others
+    revenue is the smaller of two or the middle of three.  ``pos`` is the
+    1-based sheet row.
+    """
     header_row = WORKBOOK_SKIPPED_ROWS + 1
-    item_col = F.max(F.when(F.col("row") == header_row,
-                            F.array_position("cells", WORKBOOK_ITEM_HEADER))).over(book)
-    c = cells.withColumn("_item_col", item_col)
-    item = F.when(F.col("_item_col") > 0, F.try_element_at("cells", F.col("_item_col").cast("int")))
-    c = c.withColumn("_item", item)
-    date_text = F.max(F.when(F.col("row") == header_row + 2, F.col("_item"))).over(book)
-    c = c.withColumn("_book_date", F.try_to_date(
-        F.split(clean_whitespace(date_text), " ")[0], "dd.MM.yyyy"))
-    is_date_row = F.coalesce(F.col("_item").rlike(DATE_IN_TEXT), F.lit(False))
-    is_blank = F.forall(F.coalesce("cells", F.array().cast("array<string>")),
-                        lambda x: x.isNull() | (F.trim(x) == F.lit("")))
-    candidate = (F.col("row") > header_row + 1) & ~is_date_row & ~is_blank
-    is_total = F.exists(F.coalesce("cells", F.array().cast("array<string>")),
-                        lambda x: F.coalesce(x.contains(WORKBOOK_TOTAL_MARKER), F.lit(False)))
-    c = c.withColumn("_candidate", candidate).withColumn(
-        "_cut", F.min(F.when(candidate & is_total, F.col("row"))).over(book))
-    items = c.where(F.col("_candidate") & F.col("_book_date").isNotNull()
-                    & (F.col("_cut").isNull() | (F.col("row") < F.col("_cut"))))
-    numbers = F.filter(F.transform("cells", lambda x, i: F.when(i + 1 != F.col("_item_col"), x)),
+
+    def in_row(n: int, value) -> Column:
+        return F.array_max(F.transform(F.filter("sheet", lambda r: r["row"] == F.lit(n)), value))
+
+    def item(r: Column) -> Column:
+        return F.when(F.col("item_col") > 0, F.try_element_at(r["cells"], F.col("item_col").cast("int")))
+
+    def is_item(r: Column) -> Column:
+        is_blank = F.forall(F.coalesce(r["cells"], F.array().cast("array<string>")),
+                            lambda x: x.isNull() | (F.trim(x) == F.lit("")))
+        return ((r["row"] > header_row + 1) & ~is_blank
+                & ~F.coalesce(item(r).rlike(DATE_IN_TEXT), F.lit(False)))
+
+    def is_total(r: Column) -> Column:
+        return F.exists(r["cells"], lambda x: F.coalesce(x.contains(WORKBOOK_TOTAL_MARKER), F.lit(False)))
+
+    books = (docs.where(F.col("status") == F.lit("xlsx"))
+             .select("source", "doc_id", "shelf_id", F.explode("xlsx").alias("a"))
+             .select("source", "doc_id", "shelf_id", F.col("a.filename").alias("attachment"), F.col("a.sheet").alias("sheet"))
+             .withColumn("item_col", in_row(header_row, lambda r: F.array_position(r["cells"], WORKBOOK_ITEM_HEADER)))
+             .withColumn("date", F.try_to_date(
+                 F.split(clean_whitespace(in_row(header_row + 2, item)), " ")[0], "dd.MM.yyyy"))
+             .withColumn("sheet", F.filter("sheet", is_item))
+             .withColumn("total_row", F.array_min(F.transform(F.filter("sheet", is_total), lambda r: r["row"]))))
+    items = books.where(F.col("date").isNotNull()).withColumn("r", F.explode("sheet")) \
+        .where(F.col("total_row").isNull() | (F.col("r.row") < F.col("total_row")))
+    numbers = F.filter(F.transform("r.cells", lambda x, i: F.when(i + 1 != F.col("item_col"), x)),
                        lambda x: x.isNotNull() & (F.trim(x) != F.lit("")))
-    items = items.withColumn("_nums", numbers).withColumn(
-        "_raw", F.array_join(F.transform("cells", lambda x: F.coalesce(x, F.lit(""))), " | "))
-    whole = F.forall("_nums", lambda x: F.trim(x).rlike(WHOLE_NUMBER))
-    values = F.array_sort(F.transform("_nums", lambda x: F.trim(x).try_cast("decimal(38,6)")
-                                      .try_cast("long")))
-    others = F.array_sort(F.array_distinct(F.slice(values, 2, 3)))
-    revenue = F.try_element_at(others, F.lit(-2))
-    ok = (F.size("_nums") == 4) & whole & revenue.isNotNull()
-    reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit("no_answer"))
-    name = F.trim(strip_outline_number("_item"))
-    items = items.withColumn("source", F.lit("mail")).withColumnRenamed("uid", "doc_id") \
-        .withColumn("pos", F.col("row"))
-    lines, rejects = _split_outcome(items, reason, [
-        "source", "doc_id", "pos", "shelf_id", "attachment", name.alias("name"),
-        F.try_element_at(values, F.lit(1)).alias("count"),
-        revenue.cast("decimal(18,2)").alias("revenue"), F.col("_book_date").alias("date")])
-    bad_books = (c.where(F.col("_book_date").isNull())
-                 .select(F.col("uid").alias("doc_id"), "shelf_id", "attachment").distinct()
-                 .select(F.lit("mail").alias("source"), "doc_id", "shelf_id",
-                         F.lit(None).cast("int").alias("pos"), F.lit("bad_date").alias("reason"),
-                         F.col("attachment").alias("raw")))
-    return lines, rejects.unionByName(bad_books)
-
-
-def xlsx_report(docs: DataFrame) -> DataFrame:
-    lines, _ = xlsx_lines(docs)
-    return lines.select(F.col("doc_id").alias("uid"), "attachment", F.col("pos").alias("row"),
-                        "shelf_id", "name", "count", "revenue", "date")
+    items = items.withColumns({"pos": F.col("r.row"), "nums": numbers, "raw": F.array_join(
+        F.transform("r.cells", lambda x: F.coalesce(x, F.lit(""))), " | ")})
+    whole = F.forall("nums", lambda x: F.trim(x).rlike(WHOLE_NUMBER))
+    values = F.array_sort(F.transform("nums", lambda x: F.trim(x).try_cast("decimal(38,6)").try_cast("long")))
+    revenue = F.try_element_at(F.array_sort(F.array_distinct(F.slice(values, 2, 3))), F.lit(-2))
+    ok = (F.size("nums") == 4) & whole & revenue.isNotNull()
+    return (_read(items, DAILY, F.when(~F.coalesce(ok, F.lit(False)), F.lit("no_answer")),
+                  name=F.trim(strip_outline_number(item(F.col("r")))), count=F.try_element_at(values, F.lit(1)),
+                  revenue=revenue.cast("decimal(18,2)"), date=F.col("date")),
+            _refused(books.where(F.col("date").isNull()), F.lit("bad_date"), F.col("attachment")))
+
+
+def split_outcome(*read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sale lines and rejects of parsed rows, which are computed once for both."""
+    rows = read[0]
+    for more in read[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    rows = materialize(rows)
+    refused = F.col("reason").isNotNull()
+    return (rows.where(~refused).select(*LINE_COLUMNS, "layout", "attachment"),
+            rows.where(refused).select(*REJECT_COLUMNS))
 
 
 # --- whole-load steps -----------------------------------------------------------
 
-def parsed_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET):
+def parsed_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET) -> tuple[DataFrame, DataFrame]:
     """All sale lines of all layouts (with ``layout``) and all rejects."""
-    rows = table_rows(docs)
-    s_lines, s_rej = sectioned_lines(rows)
-    d_lines, d_rej = daily_lines(docs)
-    p_lines, p_rej = portal_lines(rows, count_offset)
-    x_lines, x_rej = xlsx_lines(docs)
-    lines = (s_lines.withColumn("layout", F.lit(SECTIONED))
-             .unionByName(d_lines.withColumn("layout", F.lit(DAILY)))
-             .unionByName(x_lines.drop("attachment").withColumn("layout", F.lit(DAILY)))
-             .unionByName(p_lines.withColumn("layout", F.lit(PORTAL))))
-    doc_rejects = docs.where(~F.col("status").isin("accepted", "xlsx")).select(
-        "source", "doc_id", "shelf_id", F.lit(None).cast("int").alias("pos"),
-        F.col("status").alias("reason"), F.lit(None).cast("string").alias("raw"))
-    rejects = (doc_rejects.unionByName(s_rej).unionByName(d_rej).unionByName(p_rej)
-               .unionByName(x_rej))
-    return lines, rejects
+    unused = docs.where(~F.col("status").isin("accepted", "xlsx"))
+    return split_outcome(sectioned_lines(docs), *daily_lines(docs), portal_lines(docs, count_offset),
+                         *xlsx_lines(docs), _refused(unused, F.col("status")))
 
 
 def _doc_order(docs: DataFrame) -> DataFrame:

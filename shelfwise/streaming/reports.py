@@ -54,9 +54,6 @@ def load_batch(spark: SparkSession, landed: DataFrame, shelves: DataFrame,
     """Load one micro-batch of landed documents."""
     docs = ingest.decode_documents(landed_mails(landed), landed_pages(landed), shelves)
     lines, rejects = ingest.parsed_lines(docs)
-    # Parsed once per batch: the new lines, the seen-through dates and the
-    # rejects are all written from it.
-    lines = lines.persist()
     prior_seen = (_earlier(spark, f"{out_dir}/seen", SEEN_SCHEMA, batch_id)
                   .groupBy("shelf_id").agg(F.max("seen_through").alias("seen_through")))
     kept = ingest.drop_report_overlap(lines, docs, prior_seen)
@@ -69,7 +66,6 @@ def load_batch(spark: SparkSession, landed: DataFrame, shelves: DataFrame,
         sinks.append_sale_lines(spark, out_dir, fresh, f"stream-{batch_id}", base=initial_sales)
     finally:
         fresh.unpersist()
-        lines.unpersist()
 
 
 def run_report_stream(spark: SparkSession, landing_dir: str, shelves: DataFrame,
