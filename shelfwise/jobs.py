@@ -310,11 +310,16 @@ def _documents(spark: SparkSession, tables_dir: str, mails: bool = True,
                pages: bool = True) -> tuple[Store, DataFrame]:
     s = Store(spark, tables_dir)
     return s, ingest.decode_documents(s.report_mails.where(F.lit(mails)),
-                                      s.portal_pages.where(F.lit(pages)), s.shelves)
+                                      s.portal_pages.where(F.lit(pages)), s.shelves, _tasks(spark))
+
+
+def _tasks(spark: SparkSession) -> int:
+    """Tasks that decode documents: as many as the session has for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scan_mail_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.scan_mail_archive(Store(spark, tables_dir).report_mails)
+    return ingest.scan_mail_archive(Store(spark, tables_dir).report_mails, _tasks(spark))
 
 
 def filter_report_mail(spark: SparkSession, tables_dir: str) -> DataFrame:

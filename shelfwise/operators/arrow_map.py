@@ -14,21 +14,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a decode step at least one task per core: a small input read from
-    few Parquet splits is spread round-robin first.  Large inputs already
-    arrive in many splits and are left as they are (no extra shuffle)."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType) -> DataFrame:
+def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType,
+             tasks: int | None = None) -> DataFrame:
     """Apply ``fn`` to every row (a dict of the input columns); it returns a
-    dict of the output columns, or None to drop the row."""
+    dict of the output columns, or None to drop the row.  The rows are first
+    dealt to ``tasks`` tasks, or left where they are if None."""
     arrow_schema = to_arrow_schema(schema)
-    df = spread(df)
+    if tasks is not None:
+        df = df.repartition(tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

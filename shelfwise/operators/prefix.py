@@ -1,7 +1,7 @@
-"""Exact running sums and row numbers that stay parallel under hot keys.
+"""Exact running sums, last known values and row numbers that stay parallel under hot keys.
 
 A window ``partitionBy(key).orderBy(o)`` sends every row of a key to one
-task; one fair or one chat may hold a third of all rows.  Both helpers here
+task; one fair or one chat may hold a third of all rows.  The helpers here
 split the order column into fixed-width ranges ("blocks"), aggregate each
 block (a partial aggregate, so a hot key is pre-combined map-side), take the
 prefix over the small table of block totals, and finish with a window over
@@ -42,6 +42,23 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_col: str, value: Colum
         .drop("_blk", "_val", "_local", "_offset")
 
 
+def last_known(df: DataFrame, keys: Sequence[str], order_col: str, value: str, out_col: str,
+               block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Add ``out_col`` = the last non-null ``value`` of the same ``keys`` up to
+    and including this row in ``order_col`` order (unique per key)."""
+    keys = list(keys)
+    tagged = df.withColumn("_blk", _block(order_col, block_span))
+    ends = tagged.groupBy(*keys, "_blk").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order_col))).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ends.select(*keys, "_blk", F.last("_end", ignorenulls=True).over(before).alias("_before"))
+    within = (Window.partitionBy(*keys, "_blk").orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (tagged.withColumn("_here", F.last(value, ignorenulls=True).over(within))
+            .join(earlier, [*keys, "_blk"]).withColumn(out_col, F.coalesce("_here", "_before"))
+            .drop("_blk", "_here", "_before"))
+
+
 def row_numbers(df: DataFrame, order_col: str, out_col: str,
                 keys: Sequence[str] = (), block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
     """Dense 1-based row numbers in ``order_col`` order (unique per key),

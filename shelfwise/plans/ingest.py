@@ -65,22 +65,19 @@ REJECT_COLUMNS = ["source", "doc_id", "shelf_id", "pos", "reason", "raw"]
 # --- mail ----------------------------------------------------------------------
 
 HEADERS_SCHEMA = T.StructType([
-    T.StructField("uid", T.LongType()), T.StructField("mailbox", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()), T.StructField("important", T.BooleanType()),
-    T.StructField("raw", T.BinaryType()), T.StructField("sender", T.StringType()),
-    T.StructField("subject", T.StringType()), T.StructField("has_attachment", T.BooleanType()),
+    T.StructField("uid", T.LongType()), T.StructField("important", T.BooleanType()),
+    T.StructField("sender", T.StringType()), T.StructField("has_attachment", T.BooleanType()),
 ])
 
 
 def _headers(row: dict) -> dict:
-    sender, subject, has_attachment = mail.header_fields(row["raw"])
-    return {**row, "sender": sender, "subject": subject, "has_attachment": has_attachment}
+    sender, _, has_attachment = mail.header_fields(row["raw"])
+    return {"uid": row["uid"], "important": row["important"], "sender": sender, "has_attachment": has_attachment}
 
 
-def mail_headers(mails: DataFrame) -> DataFrame:
-    """Landed mail with sender, subject and an attachment flag (bodies untouched)."""
-    return map_rows(mails.select("uid", "mailbox", "received_at", "important", "raw"),
-                    _headers, HEADERS_SCHEMA)
+def mail_headers(mails: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The sender of each mail and whether it has an attachment or is important."""
+    return map_rows(mails.select("uid", "important", "raw"), _headers, HEADERS_SCHEMA, tasks)
 
 
 SCAN_SCHEMA = T.StructType([
@@ -99,10 +96,10 @@ def _scan(row: dict) -> dict:
             "attachments": [{"filename": f, "content": c} for f, c in attachments]}
 
 
-def scan_mail_archive(mails: DataFrame) -> DataFrame:
+def scan_mail_archive(mails: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every landed mail decoded: sender, subject, HTML body and attachments."""
     return map_rows(mails.select("uid", "mailbox", "received_at", "important", "raw"),
-                    _scan, SCAN_SCHEMA)
+                    _scan, SCAN_SCHEMA, tasks)
 
 
 def report_mail(headers: DataFrame, shelves: DataFrame) -> DataFrame:
@@ -203,13 +200,15 @@ def _status() -> Column:
             .otherwise(F.lit("unsupported_layout")))
 
 
-def decode_documents(mails: DataFrame, pages: DataFrame, shelves: DataFrame) -> DataFrame:
+def decode_documents(mails: DataFrame, pages: DataFrame, shelves: DataFrame,
+                     tasks: int | None = None) -> DataFrame:
     """Every report document with its routing ``status``, report-table rows and
-    workbook attachments; materialized, since all parsers read it."""
-    kept = report_mail(mail_headers(mails), shelves).select("uid", "shelf_id", "layout", "raw")
-    mail_docs = map_rows(kept, _mail_document, DOC_SCHEMA)
+    workbook attachments; materialized, since all parsers read it.  Only the
+    bodies of report mail are decoded, by ``tasks`` tasks if given."""
+    kept = report_mail(mail_headers(mails), shelves).select("uid", "shelf_id", "layout")
+    mail_docs = map_rows(mails.select("uid", "raw").join(kept, "uid"), _mail_document, DOC_SCHEMA, tasks)
     page_docs = map_rows(pages.select("doc_id", "shelf_id", "report_date", "fetched_at", "html"),
-                         _page_document, DOC_SCHEMA)
+                         _page_document, DOC_SCHEMA, tasks)
     docs = mail_docs.unionByName(page_docs).withColumn("status", _status())
     return materialize(docs)
 
@@ -490,13 +489,13 @@ def stage_sale_lines(spark, docs: DataFrame, staging_dir: str,
 # --- loads into a store ------------------------------------------------------------
 
 def run_load(spark, mails: DataFrame, pages: DataFrame, shelves: DataFrame, store_dir: str,
-             load_id: str, count_offset: int = DEFAULT_COUNT_OFFSET) -> DataFrame:
+             load_id: str, count_offset: int = DEFAULT_COUNT_OFFSET, tasks: int | None = None) -> DataFrame:
     """One load of newly landed reports into the store at ``store_dir``:
     parse, drop report overlap, keep lines after the store's cursors, append
     them as load ``load_id`` and write the load's rejects.  A replayed load
     id sees the store without its own earlier attempt and rewrites only its
     own partitions.  Returns the appended store rows."""
-    docs = decode_documents(mails, pages, shelves)
+    docs = decode_documents(mails, pages, shelves, tasks)
     lines, rejects = parsed_lines(docs, count_offset)
     fresh = new_lines(lines, docs, sinks.load_cursors(spark, store_dir, load_id))
     appended = sinks.append_sale_lines(spark, store_dir, fresh, load_id)

@@ -5,7 +5,11 @@ A chat's next message means different things depending on its session
 and on the fair it has selected.  That is a left fold over the chat's
 messages in ``seq`` order, not a window.
 
-To keep one very busy chat from landing in one task, messages are cut into
+Most messages are amounts and chatter, which change nothing.  Only menu labels,
+known codes and valid registrations are folded, in Python; every other message
+has the state that the last of these left, which Spark looks up.
+
+To keep one very busy chat from landing in one task, these messages are cut into
 ``seq`` ranges ("chunks") of at most ``chunk_span`` arrivals:
 
 1. A chat's first chunk is folded directly from the initial state.
@@ -18,8 +22,7 @@ To keep one very busy chat from landing in one task, messages are cut into
 4. Later chunks are replayed from that state.
 
 Every group handed to Python is bounded by ``chunk_span`` messages (or by
-the number of chunks of a chat), and the common case — a chat inside one
-chunk — is a single pass.  Per-message work in Python is a constant-time
+the number of chunks of a chat).  Per-message work in Python is a constant-time
 state transition; code lookups, admin checks and registration parsing are
 joined and computed by Spark before the fold.
 """
@@ -34,12 +37,16 @@ from pyspark.sql import types as T
 from shelfwise.functions.chat import (
     DETAIL_BY_CODE, DETAIL_OF_MY_MARKET, ENTER_CODE, REGISTER_MARKET, REPORT_LABELS, START,
     START_SELLING, registration_parts)
+from shelfwise.operators.prefix import last_known
 from shelfwise.plans.chat import unique_messages
 from shelfwise.plans.markets import code_owners, market_windows
 from shelfwise.session import materialize
 
 DEFAULT_CHUNK_SPAN = 1 << 21
 
+# Texts that can change a session whatever they resolve to.
+STATE_LABELS = [START, START_SELLING, ENTER_CODE, REGISTER_MARKET, DETAIL_BY_CODE, DETAIL_OF_MY_MARKET]
+
 IDLE, AUTH, ADD_MARKET, COLLECT, DETAIL = "idle", "auth", "add_market", "collect", "detail"
 MODES = [IDLE, AUTH, ADD_MARKET, COLLECT, DETAIL]
 
@@ -62,6 +69,8 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("close_in", T.TimestampNTZType()),
     T.StructField("mode_out", T.StringType()),
     T.StructField("market_out", T.LongType()),
+    T.StructField("open_out", T.TimestampNTZType()),
+    T.StructField("close_out", T.TimestampNTZType()),
 ])
 
 STATE_FIELDS = [
@@ -142,24 +151,22 @@ def fold(pdf: pd.DataFrame, state: tuple) -> tuple[pd.DataFrame, tuple]:
     """Fold one chat's messages (any order; sorted here) from ``state``.
     Returns per-message rows (state before and after) and the final state."""
     pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-    mode_in, market_in, open_in, close_in, mode_out, market_out = [], [], [], [], [], []
+    states = [state]
     for _, ts, text, is_admin, res_id, res_open, res_close, reg_ok in _rows(pdf):
-        mode_in.append(state[0])
-        market_in.append(state[1])
-        open_in.append(state[2])
-        close_in.append(state[3])
         state = step(state, text, ts, bool(is_admin), res_id, res_open, res_close, bool(reg_ok))
-        mode_out.append(state[0])
-        market_out.append(state[1])
+        states.append(state)
+    modes, markets, opens, closes = zip(*states, strict=True)
+    markets = pd.array(markets, dtype="Int64")
+    opens, closes = (pd.to_datetime(pd.Series(x, dtype="object")) for x in (opens, closes))
     out = pd.DataFrame({
         "chat_id": pdf["chat_id"], "chunk": pdf["chunk"], "seq": pdf["seq"], "ts": pdf["ts"],
         "username": pdf["username"], "text": pdf["text"], "is_admin": pdf["is_admin"],
         "res_id": pdf["res_id"].astype("Int64"),
         "res_close": pdf["res_close"],
-        "mode_in": mode_in, "market_in": pd.array(market_in, dtype="Int64"),
-        "open_in": pd.to_datetime(pd.Series(open_in, dtype="object")),
-        "close_in": pd.to_datetime(pd.Series(close_in, dtype="object")),
-        "mode_out": mode_out, "market_out": pd.array(market_out, dtype="Int64"),
+        "mode_in": modes[:-1], "market_in": markets[:-1],
+        "open_in": opens[:-1], "close_in": closes[:-1],
+        "mode_out": modes[1:], "market_out": markets[1:],
+        "open_out": opens[1:].reset_index(drop=True), "close_out": closes[1:].reset_index(drop=True),
     })
     return out, state
 
@@ -265,16 +272,30 @@ def session_fold(messages: DataFrame, admins: DataFrame, markets: DataFrame,
     ``mode_in``, ``market_in`` (with its window ``open_in``/``close_in``),
     ``mode_out`` and ``market_out``.  The result is materialized (checkpoint)
     because every consumer reads it several times."""
-    inputs = fold_inputs(messages, admins, markets, chunk_span)
+    inputs = materialize(fold_inputs(messages, admins, markets, chunk_span))
+    changes = (F.col("text").isin(STATE_LABELS) | F.col("res_id").isNotNull() | F.col("reg_ok"))
+    moved = _fold_changes(inputs.where(changes), markets)
+
+    # All other messages leave the state as the last change before them left it.
+    state = F.struct(*[F.col(f"{c}_out").alias(c) for c in ("mode", "market", "open", "close")])
+    told = moved.withColumn("state", state)
+    quiet = inputs.where(~changes).select(*[c for c in inputs.columns if c in moved.columns])
+    both = last_known(told.unionByName(quiet, allowMissingColumns=True), ["chat_id"], "seq", "state", "known")
+    kept = {f"{c}_{end}": F.when(F.col("state").isNull(), F.col(f"known.{c}")).otherwise(F.col(f"{c}_{end}"))
+            for c in ("mode", "market", "open", "close") for end in ("in", "out")}
+    for end in ("mode_in", "mode_out"):
+        kept[end] = F.coalesce(kept[end], F.lit(IDLE))
+    return materialize(both.withColumns(kept).select(*FOLD_SCHEMA.fieldNames()))
+
+
+def _fold_changes(inputs: DataFrame, markets: DataFrame) -> DataFrame:
+    """The fold over the messages that can change a session."""
     first_chunk = inputs.groupBy("chat_id").agg(F.min("chunk").alias("_first"))
-    tagged = materialize(inputs.join(first_chunk, "chat_id"))
+    tagged = _fresh(inputs).join(first_chunk, "chat_id")
     firsts = tagged.where(F.col("chunk") == F.col("_first")).select(*FOLD_INPUT_COLUMNS)
     laters = tagged.where(F.col("chunk") > F.col("_first")).select(*FOLD_INPUT_COLUMNS)
 
-    first_rows = firsts.groupBy("chat_id", "chunk").applyInPandas(_fold_first_chunk, FOLD_SCHEMA)
-    if laters.isEmpty():
-        return materialize(first_rows)
-    first_rows = materialize(first_rows)
+    first_rows = materialize(firsts.groupBy("chat_id", "chunk").applyInPandas(_fold_first_chunk, FOLD_SCHEMA))
 
     # Fairs a chat could have selected: a typed code resolving before its close.
     selectable = (inputs.where(F.col("res_id").isNotNull() & (F.col("ts") < F.col("res_close")))
@@ -310,7 +331,7 @@ def session_fold(messages: DataFrame, admins: DataFrame, markets: DataFrame,
         F.col("market_id").alias("start_market"), F.col("open_ts").alias("start_open"),
         F.col("close_ts").alias("start_close")), ["chat_id", "chunk"])
     later_rows = replay_in.groupBy("chat_id", "chunk").applyInPandas(_replay, FOLD_SCHEMA)
-    return materialize(first_rows.unionByName(later_rows))
+    return first_rows.unionByName(later_rows)
 
 
 def handled_by_mode(fold_rows: DataFrame, mode: str) -> DataFrame:

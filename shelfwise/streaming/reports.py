@@ -52,7 +52,8 @@ def landed_pages(docs: DataFrame) -> DataFrame:
 def load_batch(spark: SparkSession, landed: DataFrame, shelves: DataFrame,
                initial_sales: DataFrame, out_dir: str, batch_id: int) -> None:
     """Load one micro-batch of landed documents."""
-    docs = ingest.decode_documents(landed_mails(landed), landed_pages(landed), shelves)
+    docs = ingest.decode_documents(landed_mails(landed), landed_pages(landed), shelves,
+                                   int(spark.conf.get("spark.sql.shuffle.partitions")))
     lines, rejects = ingest.parsed_lines(docs)
     prior_seen = (_earlier(spark, f"{out_dir}/seen", SEEN_SCHEMA, batch_id)
                   .groupBy("shelf_id").agg(F.max("seen_through").alias("seen_through")))
