@@ -24,7 +24,7 @@ from shelfwise.llm.words import window_hashes, word_hashes
 
 LEAST_RUN = 5
 LEAST_COVERAGE = 0.6
-BLOCK_CHARS = 64 << 20
+BLOCK_CHARS = 4 << 20  # about 180 MB in each task
 WORD = re.compile(r"\w+")
 
 

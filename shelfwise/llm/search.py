@@ -62,8 +62,9 @@ def _vectors(table: DataFrame, id_col: str, wanted: np.ndarray | None = None) ->
                 lengths.append(len(words))
                 terms.append(hashes.view(np.int64))
                 counts.append(uses)
-                likeness.append([int(((hashes ^ (hashes >> np.uint64(s))) * MIX).min(initial=2**64 - 1)) >> 1
-                                 for s in (0, 17, 31)])
+                least = [((hashes ^ (hashes >> np.uint64(s))) * MIX).min(initial=2**64 - 1) for s in (0, 17, 31)]
+                # hashed again, since the lowest values of all belong to the longest texts
+                likeness.append(np.array(least, np.uint64) * MIX >> np.uint64(1))
             if rows:
                 ends = pa.array(np.cumsum([0, *map(len, terms)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
