@@ -5,9 +5,8 @@ order.  The session of each chat is keyed state
 (``applyInPandasWithState``) that never expires; a message at or below the
 last ``seq`` applied for its chat is a redelivery and is ignored.  Every
 micro-batch's fold rows, and for the ledger its decisions, payments, void
-tombstones and signed events, are written to ``batch_id=<n>`` partitions
-with dynamic overwrite, so a replayed batch rewrites the same files rather
-than appending twice.  Later batches read the earlier partitions for the
+tombstones and signed events, are written to ``batch_id=<n>`` partitions,
+which a replayed batch replaces rather than appending twice.  Later batches read the earlier partitions for the
 state the ledger needs (payments still live, each fair's running total).
 """
 
@@ -80,8 +79,7 @@ def fold_stream(stream: DataFrame, admins: DataFrame, markets: DataFrame) -> Dat
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int):
@@ -153,7 +151,7 @@ def ledger_batch(spark: SparkSession, fold_rows: DataFrame, out_dir: str, batch_
     decided = decided.persist()
     try:
         _write_batch(decided, f"{out_dir}/ledger", batch_id)
-        _write_batch(decided.where(F.col("outcome") == F.lit("rejected")),
+        _write_batch(decided.where(~F.col("outcome").isin("recorded", "voided")),
                      f"{out_dir}/rejects", batch_id)
         _write_batch(recorded, f"{out_dir}/payments", batch_id)
         _write_batch(tombstones, f"{out_dir}/voids", batch_id)

@@ -5,9 +5,8 @@ read as a file stream.  Each micro-batch is decoded and parsed like the
 batch load; what it needs from earlier batches is read from their
 committed partitions: the last line date each shop's earlier documents
 reached (the overlap rule) and the saved load cursors.
-Every output of batch ``n`` goes to ``batch_id=n`` partitions with dynamic
-overwrite, and appended store lines to load ``stream-<n>``, so a replayed
-batch appends nothing twice.
+Every output of batch ``n`` goes to a partition ``batch_id=n``, and appended
+store lines to load ``stream-<n>``, so a replayed batch appends nothing twice.
 """
 
 from __future__ import annotations
