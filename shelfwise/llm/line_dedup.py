@@ -14,7 +14,7 @@ MAX_RATIO = 0.2
 SALTS = 8
 
 HIDDEN = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->"
-BLANKS = r"(?U)^\s+|\s+$"
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 BREAKS = r"(?i)</?(title|body|nav|ul|ol|li|div|article|section|p|br|h[1-6]|table|tr|td|th|footer)\b[^>]*>"
 
 
@@ -39,7 +39,7 @@ def drop_boilerplate(pages: DataFrame, host: Column, text: Column, id_col: str =
     their list per host stays small however many pages the host has.  The list
     is copied, and the host's pages are dealt to several tasks.
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.regexp_replace(x, BLANKS, "")),
+    lines = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.trim(x, F.lit(BLANKS))),
                      lambda x: x != "")
     split = pages.select(F.col(id_col), F.coalesce(host, F.lit("")).alias("host"), lines.alias("lines"),
                          F.pmod(F.xxhash64(F.col(id_col)), F.lit(SALTS)).cast("int").alias("salt"))
