@@ -90,7 +90,8 @@ def test_url_rules_the_longest_fitting_one_decides(spark):
     assert urls.filter_urls(pages.limit(0)).count() == 0
 
 
-def test_passages_are_removed_as_by_a_plain_loop(docs):
+@pytest.mark.parametrize("most", [substring_dedup.GROUP_PASSAGES, 3, 1])
+def test_passages_are_removed_as_by_a_plain_loop(docs, most):
     rows = [(r.doc_id, WORD.findall(r.text or "")) for r in docs.collect()]
     first = {}
     for doc_id, words in rows:
@@ -104,8 +105,9 @@ def test_passages_are_removed_as_by_a_plain_loop(docs):
                 and first[tuple(words[i:i + 13])] < doc_id for j in range(i, i + 13)}
         expected.append((str(doc_id), len(words), len(gone),
                          " ".join(w for i, w in enumerate(words) if i not in gone)))
-    got = [(str(r.doc_id), r.n_words, r.n_removed, r.text) for r in substring_dedup.remove_repeats(docs).collect()]
+    got = [(str(r.doc_id), r.n_words, r.n_removed, r.text) for r in substring_dedup.remove_repeats(docs, most).collect()]
     assert sorted(got) == sorted(expected)
+    assert substring_dedup.remove_repeats(docs.limit(0), most).count() == 0
 
 
 def test_near_duplicate_links_match_all_pairs(docs):
