@@ -22,6 +22,7 @@ from shelfwise.plans import (
     admin,
     catalogue,
     chat,
+    forecast,
     ingest,
     ledger,
     markets,
@@ -420,6 +421,13 @@ def restate_shop_days(spark: SparkSession, tables_dir: str, store_dir: str | Non
     return days
 
 
+def shop_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of the shelf price that each shop pays out, per month, from the
+    latest report of every day."""
+    docs = _documents(spark, tables_dir)[1]
+    return reports.shop_payouts(repairs.latest_lines(materialize(ingest.priced_lines(docs)), docs))
+
+
 def remove_double_loads(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                         load_id: str = "doubles") -> DataFrame:
     """Lines that were loaded a second time.  They are kept in ``removed_sales``,
@@ -525,3 +533,13 @@ def ledger_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments recorded from the chat and not voided, as the stored ledger holds them."""
     s = Store(spark, tables_dir)
     return ledger.ledger_payments(s.chat_messages, s.chat_admins, s.markets)
+
+
+def suspect_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored fair payments that were probably typed with an extra zero."""
+    return markets.suspect_payments(Store(spark, tables_dir).market_payments)
+
+
+def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product that each shop will sell in the next four weeks."""
+    return forecast.forecast_demand(Store(spark, tables_dir).shelf_sales)

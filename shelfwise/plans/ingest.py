@@ -242,11 +242,17 @@ def _accepted(docs: DataFrame, layout: str) -> DataFrame:
     return docs.where((F.col("status") == F.lit("accepted")) & (F.col("layout") == F.lit(layout)))
 
 
-def _read(items: DataFrame, layout: str, reason: Column, **line: Column) -> DataFrame:
+def _read(items: DataFrame, layout: str, reason: Column, price_value: Column | None = None,
+          payout: Column | None = None, **line: Column) -> DataFrame:
+    """``price_value`` is what the line's goods cost on the shelf, ``payout`` what
+    the shop owes for them (the line's revenue if not given)."""
     attachment = F.col("attachment") if "attachment" in items.columns else F.lit(None).cast("string")
+    goods = {"price_value": F.lit(None) if price_value is None else price_value,
+             "payout": line["revenue"] if payout is None else payout}
     return items.select("source", "doc_id", F.col("pos").cast("int").alias("pos"), "shelf_id",
                         *[c.alias(n) for n, c in line.items()], F.lit(layout).alias("layout"),
-                        attachment.alias("attachment"), reason.alias("reason"), "raw")
+                        attachment.alias("attachment"), reason.alias("reason"), "raw",
+                        *[c.cast("decimal(38,2)").alias(n) for n, c in goods.items()])
 
 
 def _refused(docs: DataFrame, reason: Column, raw: Column | None = None) -> DataFrame:
@@ -310,7 +316,8 @@ def daily_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("markers").isNull(), F.lit("no_marker"))
               .when(count.isNull() | revenue.isNull(), F.lit("bad_number")))
     name = F.trim(strip_outline_number(F.try_element_at("row.cells", F.lit(1))))
-    return (_read(items, DAILY, reason, name=name, count=count, revenue=revenue, date=F.col("date")),
+    price = F.when(F.size("markers") >= 3, parse_local_amount(F.try_element_at("markers", F.lit(-2))))
+    return (_read(items, DAILY, reason, count * price, name=name, count=count, revenue=revenue, date=F.col("date")),
             _refused(docs.where(F.col("date").isNull()), F.lit("bad_date")))
 
 
@@ -328,7 +335,9 @@ def portal_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET) -> D
     name = F.array_join(F.slice("rest", 1, F.greatest(n - count_offset, F.lit(0))), " ")
     reason = (F.when(n < count_offset + 1, F.lit("too_few_tokens"))
               .when(count.isNull() | revenue.isNull(), F.lit("bad_number")))
-    return _read(items, PORTAL, reason, name=name, count=count, revenue=revenue, date=F.col("report_date"))
+    price = parse_local_amount(F.try_element_at("rest", F.lit(-2)))
+    return _read(items, PORTAL, reason, count * price, name=name, count=count, revenue=revenue,
+                 date=F.col("report_date"))
 
 
 WHOLE_NUMBER = r"^[+-]?\d+(\.0+)?$"
@@ -378,7 +387,9 @@ def xlsx_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     values = F.array_sort(F.transform("nums", lambda x: F.trim(x).try_cast("decimal(38,6)").try_cast("long")))
     revenue = F.try_element_at(F.array_sort(F.array_distinct(F.slice(values, 2, 3))), F.lit(-2))
     ok = (F.size("nums") == 4) & whole & revenue.isNotNull()
-    return (_read(items, DAILY, F.when(~F.coalesce(ok, F.lit(False)), F.lit("no_answer")),
+    # In order, the numbers are price, count, price of all pieces, and payout.
+    price_value, payout = (F.trim(F.try_element_at("nums", F.lit(i))).try_cast("decimal(38,2)") for i in (3, 4))
+    return (_read(items, DAILY, F.when(~F.coalesce(ok, F.lit(False)), F.lit("no_answer")), price_value, payout,
                   name=F.trim(strip_outline_number(item(F.col("r")))), count=F.try_element_at(values, F.lit(1)),
                   revenue=revenue.cast("decimal(18,2)"), date=F.col("date")),
             _refused(books.where(F.col("date").isNull()), F.lit("bad_date"), F.col("attachment")))
@@ -389,7 +400,7 @@ def split_outcome(*read: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = read[0]
     for more in read[1:]:
         rows = rows.unionByName(more, allowMissingColumns=True)
-    rows = materialize(rows)
+    rows = materialize(rows.drop("price_value", "payout"))
     refused = F.col("reason").isNotNull()
     return (rows.where(~refused).select(*LINE_COLUMNS, "layout", "attachment"),
             rows.where(refused).select(*REJECT_COLUMNS))
@@ -404,6 +415,15 @@ def parsed_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET) -> t
                          *xlsx_lines(docs), _refused(unused, F.col("status")))
 
 
+def priced_lines(docs: DataFrame, count_offset: int = DEFAULT_COUNT_OFFSET) -> DataFrame:
+    """All sale lines with their ``price_value`` (null where no price can be read;
+    sectioned reports name none) and ``payout``."""
+    rows = sectioned_lines(docs)
+    for more in (daily_lines(docs)[0], portal_lines(docs, count_offset), xlsx_lines(docs)[0]):
+        rows = rows.unionByName(more)
+    return rows.where(F.col("reason").isNull()).select(*LINE_COLUMNS, "price_value", "payout")
+
+
 def _doc_order(docs: DataFrame) -> DataFrame:
     return docs.select("source", "doc_id", "shelf_id", "ord_ts")
 

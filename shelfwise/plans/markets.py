@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,3 +237,34 @@ def audit_payment_windows(markets: DataFrame, payments: DataFrame) -> DataFrame:
                .when(F.col("ts") > F.col("close_ts"), F.lit("late"))
                .otherwise(F.lit("accepted")))
     return j.select("id", "market_id", "ts", "open_ts", "close_ts", outcome.alias("outcome"))
+
+
+def suspect_payments(payments: DataFrame, factor: int = 10) -> DataFrame:
+    """Payments that were probably typed with extra zeros: at least ``factor``
+    times their fair's typical payment, with the fair's total and that total
+    without all its suspects.
+
+    The typical payment is the lower median of the fair's positive payments.  It
+    is found among the fair's distinct amounts and how often each occurs, so a
+    fair with most of the payments is no more work than its price list.
+    """
+    amounts = payments.groupBy("market_id", "revenue").agg(F.count(F.lit(1)).alias("times"))
+    fair = Window.partitionBy("market_id")
+    positive = F.when(F.col("revenue") > 0, F.col("times")).otherwise(0)
+    ranked = amounts.withColumns({
+        "reached": F.sum(positive).over(fair.orderBy("revenue").rowsBetween(Window.unboundedPreceding, 0)),
+        "all": F.sum(positive).over(fair)})
+    typical = F.min(F.when((F.col("revenue") > 0) & (2 * F.col("reached") >= F.col("all")), F.col("revenue")))
+    wide = F.col("revenue").cast("decimal(19,0)")
+    suspect = (F.col("revenue") > 0) & (wide >= F.col("typical_revenue").cast("decimal(19,0)") * F.lit(factor))
+    judged = ranked.withColumn("typical_revenue", typical.over(fair)).withColumn(
+        "suspect", F.coalesce(suspect, F.lit(False)))
+    value = wide * F.col("times").cast("decimal(18,0)")
+    fairs = judged.groupBy("market_id", "typical_revenue").agg(
+        F.sum(value).cast("decimal(38,0)").alias("market_total"),
+        F.coalesce(F.sum(F.when(~F.col("suspect"), value)), F.lit(0)).cast("decimal(38,0)").alias("market_total_without"),
+        F.min(F.when(F.col("suspect"), F.col("revenue"))).alias("least_suspect"))
+    return payments.join(fairs.where(F.col("least_suspect").isNotNull()), "market_id") \
+        .where(F.col("revenue") >= F.col("least_suspect")).select(
+        "id", "market_id", "date", "time", "revenue", "sender_id", "sender_name", "typical_revenue", "market_total",
+        "market_total_without")

@@ -125,3 +125,16 @@ SELECT t.code, o.market_id
 FROM (SELECT DISTINCT text AS code FROM chat_messages) t
 LEFT JOIN ({CODE_OWNERS}) o ON t.code = o.code
 """
+
+SUSPECT_PAYMENTS_SQL = """
+WITH typical AS (
+    SELECT market_id, QUANTILE_DISC(revenue, 0.5) AS typical FROM market_payments WHERE revenue > 0 GROUP BY market_id),
+judged AS (
+    SELECT p.*, t.typical, COALESCE(p.revenue > 0 AND p.revenue >= 10 * t.typical, FALSE) AS suspect
+    FROM market_payments p LEFT JOIN typical t USING (market_id)),
+totals AS (
+    SELECT market_id, SUM(revenue) AS total, COALESCE(SUM(revenue) FILTER (NOT suspect), 0) AS rest
+    FROM judged GROUP BY market_id)
+SELECT id, market_id, date, time, revenue, sender_id, sender_name, typical, total, rest
+FROM judged JOIN totals USING (market_id) WHERE suspect
+"""

@@ -183,3 +183,15 @@ def advance_cursors(shelves: DataFrame, cursors: DataFrame) -> DataFrame:
     return (shelves.select("shelf_id").join(cursors.select("shelf_id", "last_date"), "shelf_id", "left")
             .select("shelf_id", "last_date",
                     F.coalesce("last_date", F.lit(NO_CURSOR_DATE)).alias("effective_date")))
+
+
+def shop_payouts(lines: DataFrame) -> DataFrame:
+    """Per shop and month, the lines that name a price, what their goods cost on
+    the shelf, what the shop pays out for them, and the second as a share of the
+    first (null if the goods cost nothing)."""
+    totals = lines.where(F.col("price_value").isNotNull()).groupBy(
+        "shelf_id", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("num_lines"), F.sum("price_value").cast("decimal(38,2)").alias("price_value"),
+        F.sum("payout").cast("decimal(38,2)").alias("revenue"))
+    share = F.col("revenue").cast("double") / F.col("price_value").cast("double")
+    return totals.withColumn("payout_share", F.when(F.col("price_value") != 0, share))

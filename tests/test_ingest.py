@@ -104,6 +104,13 @@ def test_lines_round_trip(docs):
                               (10, "too_few_tokens"), (11, "no_sales_table")])
 
 
+def test_prices_of_goods_are_read_where_reports_name_them(docs):
+    got = sorted((r.shelf_id, r.name, r.price_value, r.payout) for r in ingest.priced_lines(docs).collect()
+                 if r.price_value is not None)
+    assert got == [(2, "Card", 200, 180), (2, "Cat pin", 400, 360), (2, "Fox keyring", 1200, 1200),
+                   (2, "Owl pin", 50, 50), (3, "Wolf sticker", 150, 150)]
+
+
 def test_overlap_and_cursor(spark, docs):
     sales = spark.createDataFrame(
         [(1, 1, "old", 1, Decimal("1.00"), dt.date(2025, 7, 1))], SHELF_SALES)

@@ -33,6 +33,7 @@ CASES = [
     ("market_sale_by_id", markets_sql.MARKET_SALE_BY_ID_SQL, False),
     ("running_market_subtotal", markets_sql.RUNNING_MARKET_SUBTOTAL_SQL, False),
     ("audit_payment_windows", markets_sql.AUDIT_PAYMENT_WINDOWS_SQL, False),
+    ("suspect_payments", markets_sql.SUSPECT_PAYMENTS_SQL, False),
     ("resolve_market_codes", markets_sql.RESOLVE_MARKET_CODES_SQL, False),
     ("parse_sale_messages", chat_sql.PARSE_SALE_MESSAGES_SQL, False),
     ("parse_void_messages", chat_sql.PARSE_VOID_MESSAGES_SQL, False),
