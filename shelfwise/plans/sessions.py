@@ -5,39 +5,38 @@ A chat's next message means different things depending on its session
 and on the fair it has selected.  That is a left fold over the chat's
 messages in ``seq`` order, not a window.
 
-Most messages are amounts and chatter, which change nothing.  Only menu labels,
-known codes and valid registrations are folded, in Python; every other message
-has the state that the last of these left, which Spark looks up.
-
-To keep one very busy chat from landing in one task, these messages are cut into
-``seq`` ranges ("chunks") of at most ``chunk_span`` arrivals:
-
-1. A chat's first chunk is folded directly from the initial state.
-2. Every later chunk is folded once per *possible* incoming state: the five
-   modes times "no fair" or any fair the chat could have selected (a fair
-   its typed codes resolve to before that fair closes).  The result is the
-   chunk's transfer table, a few rows per chunk.
-3. Per chat, the small transfer tables are chained in chunk order to find
+Spark joins the codes and admins, reads the registrations and sorts each chat's
+messages; Python then walks the sorted rows once, whatever the number of chats.
+Only menu labels, known codes and valid registrations take a step there.  Most
+messages are amounts and chatter, which leave the state as it was.
+
+A chat with more than ``chunk_span`` messages would keep one task busy for too
+long.  Such a chat, and no other, is cut into ``seq`` ranges ("chunks"):
+
+1. Every chunk is folded for each *possible* incoming state: the five modes
+   times "no fair" or any fair the chat could have selected (a fair its typed
+   codes resolve to before that fair closes).  The result is the chunk's
+   transfer table, a few rows per chunk.
+2. Per chat, the small transfer tables are chained in chunk order to find
    each chunk's real incoming state.
-4. Later chunks are replayed from that state.
-
-Every group handed to Python is bounded by ``chunk_span`` messages (or by
-the number of chunks of a chat).  Per-message work in Python is a constant-time
-state transition; code lookups, admin checks and registration parsing are
-joined and computed by Spark before the fold.
+3. The chunks are then walked like whole chats, each from its own state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfwise.functions.chat import (
     DETAIL_BY_CODE, DETAIL_OF_MY_MARKET, ENTER_CODE, REGISTER_MARKET, REPORT_LABELS, START,
     START_SELLING, registration_parts)
-from shelfwise.operators.prefix import last_known
 from shelfwise.plans.chat import unique_messages
 from shelfwise.plans.markets import code_owners, market_windows
 from shelfwise.session import materialize
@@ -50,9 +49,6 @@ STATE_LABELS = [START, START_SELLING, ENTER_CODE, REGISTER_MARKET, DETAIL_BY_COD
 IDLE, AUTH, ADD_MARKET, COLLECT, DETAIL = "idle", "auth", "add_market", "collect", "detail"
 MODES = [IDLE, AUTH, ADD_MARKET, COLLECT, DETAIL]
 
-FOLD_INPUT_COLUMNS = ["chat_id", "chunk", "seq", "ts", "username", "text", "is_admin", "res_id",
-                      "res_open", "res_close", "reg_ok"]
-
 FOLD_SCHEMA = T.StructType([
     T.StructField("chat_id", T.LongType()),
     T.StructField("chunk", T.LongType()),
@@ -73,13 +69,6 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("close_out", T.TimestampNTZType()),
 ])
 
-STATE_FIELDS = [
-    T.StructField("mode", T.StringType()),
-    T.StructField("market_id", T.LongType()),
-    T.StructField("open_ts", T.TimestampNTZType()),
-    T.StructField("close_ts", T.TimestampNTZType()),
-]
-
 TRANSFER_SCHEMA = T.StructType([
     T.StructField("chat_id", T.LongType()),
     T.StructField("chunk", T.LongType()),
@@ -94,8 +83,15 @@ TRANSFER_SCHEMA = T.StructType([
 START_STATE_SCHEMA = T.StructType([
     T.StructField("chat_id", T.LongType()),
     T.StructField("chunk", T.LongType()),
-    *STATE_FIELDS,
+    T.StructField("start_mode", T.StringType()),
+    T.StructField("start_market", T.LongType()),
+    T.StructField("start_open", T.TimestampNTZType()),
+    T.StructField("start_close", T.TimestampNTZType()),
 ])
+START_COLUMNS = START_STATE_SCHEMA.fieldNames()[2:]
+
+# What a step reads of a message.
+STEP_COLUMNS = ["ts", "text", "is_admin", "res_id", "res_open", "res_close", "reg_ok"]
 
 
 # --- the transition -----------------------------------------------------------
@@ -171,33 +167,76 @@ def fold(pdf: pd.DataFrame, state: tuple) -> tuple[pd.DataFrame, tuple]:
     return out, state
 
 
-def final_state(pdf: pd.DataFrame, state: tuple) -> tuple:
-    for _, ts, text, is_admin, res_id, res_open, res_close, reg_ok in _rows(pdf):
-        state = step(state, text, ts, bool(is_admin), res_id, res_open, res_close, bool(reg_ok))
-    return state
-
-
 INITIAL_STATE = (IDLE, None, None, None)
 
 
-def _fold_first_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    out, _ = fold(pdf, INITIAL_STATE)
-    return out
+def _fold_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold messages that are sorted by chat, chunk and seq, a batch at a time.
+
+    Times are compared as microseconds.  A batch has few different states, so its
+    rows only get the numbers of their states before and after."""
+    schema = to_arrow_schema(FOLD_SCHEMA)
+    piece, state = None, INITIAL_STATE
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        chat, chunk = batch["chat_id"].to_numpy(), batch["chunk"].to_numpy()
+        begins = np.append((chat[0], chunk[0]) != piece, (chat[1:] != chat[:-1]) | (chunk[1:] != chunk[:-1]))
+        piece = chat[-1], chunk[-1]
+        changes = batch["changes"].to_numpy(zero_copy_only=False)
+        turns = begins | changes
+
+        def read(name: str) -> list:
+            values = batch[name].filter(pa.array(turns))
+            return (values.cast(pa.int64()) if pa.types.is_timestamp(values.type) else values).to_pylist()
+
+        starts = zip(*map(read, START_COLUMNS)) if START_COLUMNS[0] in batch.schema.names else None
+        numbers, before, after = {state: 0}, [], [0]
+        for begin, change, ts, *message in zip(begins[turns], changes[turns], *map(read, STEP_COLUMNS)):
+            start = next(starts) if starts else INITIAL_STATE
+            if begin:
+                state = INITIAL_STATE if start[0] is None else start
+            before.append(numbers.setdefault(state, len(numbers)))
+            if change:
+                text, *rest = message
+                # like a missing time, nan is neither before nor after any other
+                state = step(state, text, float("nan") if ts is None else ts, *rest)
+            after.append(numbers.setdefault(state, len(numbers)))
+        left = np.array(after)[np.cumsum(turns)]
+        met = left.copy()
+        met[turns] = before
+
+        known = dict(zip(("mode", "market", "open", "close"), zip(*numbers)))
+        columns = {}
+        for name, values in known.items():
+            for end, rows in (("in", met), ("out", left)):
+                field = schema.field(f"{name}_{end}")
+                typed = pa.array(values, pa.int64()).cast(field.type) if name != "mode" else pa.array(values, field.type)
+                columns[field.name] = typed.take(pa.array(rows))
+        yield pa.RecordBatch.from_arrays(
+            [columns[f.name] if f.name in columns else batch[f.name] for f in schema], schema=schema)
 
 
 def _transfer(msgs: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-    """A later chunk's final state for every possible incoming state."""
+    """A chunk's final state for every possible incoming state."""
     if msgs.empty:
         return pd.DataFrame(columns=[f.name for f in TRANSFER_SCHEMA.fields])
     chat_id, chunk = int(msgs["chat_id"].iloc[0]), int(msgs["chunk"].iloc[0])
     selections = [(None, None, None)] + [
         (int(r.market_id), r.open_ts, r.close_ts)
         for r in cands.drop_duplicates("market_id").itertuples(index=False)]
-    rows = []
-    for mode in MODES:
-        for market, m_open, m_close in selections:
-            end = final_state(msgs, (mode, market, m_open, m_close))
-            rows.append((chat_id, chunk, mode, market, end[0], end[1], end[2], end[3]))
+    # Chats that came in differently soon agree, and are followed as one from there.
+    followed = {(mode, *selected): [(mode, selected[0])] for mode in MODES for selected in selections}
+    for _, ts, text, is_admin, res_id, res_open, res_close, reg_ok in _rows(msgs):
+        moved: dict[tuple, list] = {}
+        for state, origins in followed.items():
+            state = step(state, text, ts, bool(is_admin), res_id, res_open, res_close, bool(reg_ok))
+            if state in moved:
+                moved[state].extend(origins)
+            else:
+                moved[state] = origins
+        followed = moved
+    rows = [(chat_id, chunk, *origin, *end) for end, origins in followed.items() for origin in origins]
     out = pd.DataFrame(rows, columns=[f.name for f in TRANSFER_SCHEMA.fields])
     for c in ("in_market", "out_market"):
         out[c] = out[c].astype("Int64")
@@ -206,39 +245,27 @@ def _transfer(msgs: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per chat: walk the transfer tables in chunk order from the state that
-    the chat's first chunk ended in; emit each later chunk's incoming state."""
-    first = pdf[pdf["row_type"] == "first_end"]
-    state = (first["out_mode"].iloc[0], None if _missing(first["out_market"].iloc[0])
-             else int(first["out_market"].iloc[0]),
-             first["out_open"].iloc[0], first["out_close"].iloc[0])
-    table = pdf[pdf["row_type"] == "transfer"]
+def _chain(table: pd.DataFrame) -> pd.DataFrame:
+    """Per chat: walk the transfer tables in chunk order from the initial state;
+    emit each chunk's incoming state.  Chunks without a table change nothing."""
     lookup = {}
-    for r in table.itertuples(index=False):
+    for r in table.dropna(subset="in_mode").itertuples(index=False):
         key = (int(r.chunk), r.in_mode, None if _missing(r.in_market) else int(r.in_market))
         lookup[key] = (r.out_mode, None if _missing(r.out_market) else int(r.out_market),
                        r.out_open, r.out_close)
-    rows = []
-    chat_id = int(pdf["chat_id"].iloc[0])
+    rows, state, moving = [], INITIAL_STATE, {chunk for chunk, _, _ in lookup}
+    chat_id = int(table["chat_id"].iloc[0])
     for chunk in sorted(table["chunk"].unique()):
         rows.append((chat_id, int(chunk), *state))
-        state = lookup[(int(chunk), state[0], state[1])]
+        if chunk in moving:
+            state = lookup[(int(chunk), state[0], state[1])]
     out = pd.DataFrame(rows, columns=[f.name for f in START_STATE_SCHEMA.fields])
-    out["market_id"] = out["market_id"].astype("Int64")
-    for c in ("open_ts", "close_ts"):
+    out["start_market"] = out["start_market"].astype("Int64")
+    for c in ("start_open", "start_close"):
         out[c] = pd.to_datetime(out[c])
     return out
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    first = pdf.iloc[0]
-    state = (first["start_mode"], None if _missing(first["start_market"])
-             else int(first["start_market"]), first["start_open"], first["start_close"])
-    out, _ = fold(pdf, state)
-    return out
-
-
 # --- the plan ------------------------------------------------------------------
 
 def _fresh(df: DataFrame) -> DataFrame:
@@ -256,9 +283,10 @@ def fold_inputs(messages: DataFrame, admins: DataFrame, markets: DataFrame,
     owners = code_owners(markets).join(market_windows(markets), "market_id").select(
         F.col("code").alias("_code"), F.col("market_id").alias("res_id"),
         F.col("open_ts").alias("res_open"), F.col("close_ts").alias("res_close"))
-    reg = registration_parts("text")["ok"]
-    return (msgs.join(adm, "chat_id", "left")
-            .join(owners, msgs["text"] == owners["_code"], "left")
+    # only a text with commas is worth reading as a registration
+    reg = F.when(F.col("text").contains(","), registration_parts("text")["ok"])
+    return (msgs.join(F.broadcast(adm), "chat_id", "left")
+            .join(F.broadcast(owners), msgs["text"] == owners["_code"], "left")
             .select("chat_id", F.floor(F.col("seq") / F.lit(chunk_span)).cast("long")
                     .alias("chunk"), "seq", "ts", "username", "text",
                     F.coalesce("is_admin", F.lit(False)).alias("is_admin"),
@@ -266,72 +294,45 @@ def fold_inputs(messages: DataFrame, admins: DataFrame, markets: DataFrame,
                     .alias("reg_ok")))
 
 
+def _changes() -> Column:
+    return F.col("text").isin(STATE_LABELS) | F.col("res_id").isNotNull() | F.col("reg_ok")
+
+
 def session_fold(messages: DataFrame, admins: DataFrame, markets: DataFrame,
                  chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """Every unique message with the chat's session before and after it:
     ``mode_in``, ``market_in`` (with its window ``open_in``/``close_in``),
-    ``mode_out`` and ``market_out``.  The result is materialized (checkpoint)
-    because every consumer reads it several times."""
-    inputs = materialize(fold_inputs(messages, admins, markets, chunk_span))
-    changes = (F.col("text").isin(STATE_LABELS) | F.col("res_id").isNotNull() | F.col("reg_ok"))
-    moved = _fold_changes(inputs.where(changes), markets)
-
-    # All other messages leave the state as the last change before them left it.
-    state = F.struct(*[F.col(f"{c}_out").alias(c) for c in ("mode", "market", "open", "close")])
-    told = moved.withColumn("state", state)
-    quiet = inputs.where(~changes).select(*[c for c in inputs.columns if c in moved.columns])
-    both = last_known(told.unionByName(quiet, allowMissingColumns=True), ["chat_id"], "seq", "state", "known")
-    kept = {f"{c}_{end}": F.when(F.col("state").isNull(), F.col(f"known.{c}")).otherwise(F.col(f"{c}_{end}"))
-            for c in ("mode", "market", "open", "close") for end in ("in", "out")}
-    for end in ("mode_in", "mode_out"):
-        kept[end] = F.coalesce(kept[end], F.lit(IDLE))
-    return materialize(both.withColumns(kept).select(*FOLD_SCHEMA.fieldNames()))
-
-
-def _fold_changes(inputs: DataFrame, markets: DataFrame) -> DataFrame:
-    """The fold over the messages that can change a session."""
-    first_chunk = inputs.groupBy("chat_id").agg(F.min("chunk").alias("_first"))
-    tagged = _fresh(inputs).join(first_chunk, "chat_id")
-    firsts = tagged.where(F.col("chunk") == F.col("_first")).select(*FOLD_INPUT_COLUMNS)
-    laters = tagged.where(F.col("chunk") > F.col("_first")).select(*FOLD_INPUT_COLUMNS)
-
-    first_rows = materialize(firsts.groupBy("chat_id", "chunk").applyInPandas(_fold_first_chunk, FOLD_SCHEMA))
-
+    ``mode_out`` and ``market_out``.  Materialize what is read more than once."""
+    inputs = fold_inputs(messages, admins, markets, chunk_span).where("chat_id IS NOT NULL AND seq IS NOT NULL")
+    busy = materialize(messages.groupBy("chat_id").count().where(F.col("count") > chunk_span)
+                       .select("chat_id", F.lit(True).alias("busy")))
+    if busy.isEmpty():
+        inputs = inputs.withColumn("chunk", F.lit(0).cast("long"))
+    else:
+        inputs = materialize(inputs.join(F.broadcast(busy), "chat_id", "left")
+                             .withColumn("chunk", F.when(F.col("busy"), F.col("chunk")).otherwise(F.lit(0))))
+        starts = _chunk_starts(inputs.where("busy").drop("busy"))
+        inputs = inputs.drop("busy").join(F.broadcast(starts), ["chat_id", "chunk"], "left")
+    return (inputs.withColumn("changes", F.coalesce(_changes(), F.lit(False)))
+            .repartition("chat_id", "chunk").sortWithinPartitions("chat_id", "chunk", "seq")
+            .mapInArrow(_fold_sorted, FOLD_SCHEMA))
+
+
+def _chunk_starts(inputs: DataFrame) -> DataFrame:
+    """The state in which each chunk of the given chats begins."""
+    chunks = _fresh(inputs.select("chat_id", "chunk").distinct())
+    inputs = inputs.where(_changes())
     # Fairs a chat could have selected: a typed code resolving before its close.
     selectable = (inputs.where(F.col("res_id").isNotNull() & (F.col("ts") < F.col("res_close")))
                   .select("chat_id", F.col("res_id").alias("market_id"),
                           F.col("res_open").alias("open_ts"), F.col("res_close").alias("close_ts"))
                   .distinct())
-    later_chunks = laters.select("chat_id", "chunk").distinct()
-    candidates = _fresh(later_chunks.join(selectable, "chat_id"))
-    transfers = (laters.groupBy("chat_id", "chunk")
+    candidates = _fresh(chunks.join(selectable, "chat_id"))
+    transfers = (inputs.groupBy("chat_id", "chunk")
                  .cogroup(candidates.groupBy("chat_id", "chunk"))
                  .applyInPandas(_transfer, TRANSFER_SCHEMA))
-
-    first_end = (first_rows.groupBy("chat_id")
-                 .agg(F.max_by(F.struct("mode_out", "market_out"), "seq").alias("e"),
-                      F.min("chunk").alias("chunk")))
-    windows = market_windows(markets)
-    first_end = (first_end.select("chat_id", "chunk", F.col("e.mode_out").alias("out_mode"),
-                                  F.col("e.market_out").alias("out_market"))
-                 .join(windows.select(F.col("market_id").alias("out_market"),
-                                      F.col("open_ts").alias("out_open"),
-                                      F.col("close_ts").alias("out_close")),
-                       "out_market", "left"))
-    chain_in = (transfers.withColumn("row_type", F.lit("transfer"))
-                .unionByName(first_end.join(later_chunks.select("chat_id").distinct(), "chat_id",
-                                            "left_semi")
-                             .withColumn("row_type", F.lit("first_end"))
-                             .withColumn("in_mode", F.lit(None).cast("string"))
-                             .withColumn("in_market", F.lit(None).cast("long"))))
-    starts = _fresh(chain_in.groupBy("chat_id").applyInPandas(_chain, START_STATE_SCHEMA))
-
-    replay_in = laters.join(starts.select(
-        "chat_id", "chunk", F.col("mode").alias("start_mode"),
-        F.col("market_id").alias("start_market"), F.col("open_ts").alias("start_open"),
-        F.col("close_ts").alias("start_close")), ["chat_id", "chunk"])
-    later_rows = replay_in.groupBy("chat_id", "chunk").applyInPandas(_replay, FOLD_SCHEMA)
-    return first_rows.unionByName(later_rows)
+    table = transfers.unionByName(chunks, allowMissingColumns=True)
+    return materialize(table.groupBy("chat_id").applyInPandas(_chain, START_STATE_SCHEMA))
 
 
 def handled_by_mode(fold_rows: DataFrame, mode: str) -> DataFrame:

@@ -30,6 +30,24 @@ def test_chunked_fold_equals_single_pass(spark, request, folder):
     assert _collect_sorted(final_whole, 0) == _collect_sorted(final_chunked, 0)
 
 
+def test_only_busy_chats_are_cut(spark):
+    """A made-up busy chat and a quiet one whose few messages lie far apart."""
+    at = dt.datetime(2025, 7, 20, 12)
+    busy = [(s, at, 10, None, "abc123def0" if s == 2 else "Enter market code" if s == 1 else "70") for s in range(1, 90)]
+    busy += [(90, at, 10, None, "Start selling"), (95, at, 10, None, "5"), (300, at, 10, None, "6")]
+    quiet = [(1000 * s, at, 20, None, "Enter market code") for s in range(1, 9)]
+    messages = spark.createDataFrame(busy + quiet, CHAT_MESSAGES)
+    rows = sessions.session_fold(messages, spark.createDataFrame([], CHAT_ADMINS),
+                                 spark.createDataFrame(FAIR, MARKETS), chunk_span=20).collect()
+    assert len(rows) == len(busy) + len(quiet)
+    assert {r.chunk for r in rows if r.chat_id == 20} == {0}
+    assert {r.chunk for r in rows if r.chat_id == 10} == {0, 1, 2, 3, 4, 15}
+    for r in rows:
+        if r.chat_id == 10:
+            mode = "auth" if r.seq == 1 else "collect" if r.seq >= 90 else "idle"
+            assert (r.mode_out, r.market_out) == (mode, None if r.seq == 1 else 1), r
+
+
 def _sequential_ledger(msgs: pd.DataFrame) -> dict:
     live, totals, out = {}, {}, {}
     for r in msgs.sort_values("seq").itertuples(index=False):
