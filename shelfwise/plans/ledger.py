@@ -23,6 +23,7 @@ from shelfwise.functions.chat import registration_parts, sale_parts
 from shelfwise.operators.prefix import DEFAULT_BLOCK_SPAN, row_numbers, running_sum
 from shelfwise.plans.sessions import (
     ADD_MARKET, COLLECT, DEFAULT_CHUNK_SPAN, handled_by_mode, session_fold)
+from shelfwise.session import materialize
 
 LEDGER_COLUMNS = ["seq", "chat_id", "market_id", "kind", "outcome", "payment_id", "amount",
                   "cash", "subtotal"]
@@ -115,7 +116,7 @@ def market_ledger(messages: DataFrame, admins: DataFrame, markets: DataFrame,
                   block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
     """Seller chat → fair payments, voids, rejects and live subtotals."""
     fold_rows = session_fold(messages, admins, markets, chunk_span)
-    return ledger_outcomes(ledger_messages(fold_rows), block_span)
+    return ledger_outcomes(materialize(ledger_messages(fold_rows)), block_span)
 
 
 def ledger_payments(messages: DataFrame, admins: DataFrame, markets: DataFrame,
