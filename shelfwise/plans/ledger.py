@@ -125,7 +125,7 @@ def ledger_payments(messages: DataFrame, admins: DataFrame, markets: DataFrame,
     """Payments the chat ledger records and does not void, in the stored
     ledger's layout: id, fair, date and time texts of the message, amount,
     cash flag text, sender chat id and name (``None`` when the user has none)."""
-    msgs = ledger_messages(session_fold(messages, admins, markets, chunk_span))
+    msgs = materialize(ledger_messages(session_fold(messages, admins, markets, chunk_span)))
     decided, recorded, tombstones, _ = _decide(msgs, block_span, None, None, None)
     live = recorded.join(tombstones.select(F.col("sale_id").alias("payment_id")), "payment_id",
                          "left_anti")
