@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+# Rows decoded at once: their objects take many times the space of the batch they
+# come in, so a whole batch of documents would fill a worker's memory.
+ROWS_AT_ONCE = 200
+
+
 def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType,
              tasks: int | None = None) -> DataFrame:
     """Apply ``fn`` to every row (a dict of the input columns); it returns a
@@ -25,7 +30,9 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [r for r in (fn(row) for row in batch.to_pylist()) if r is not None]
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE).to_pylist()
+                out = [r for r in map(fn, rows) if r is not None]
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
