@@ -140,6 +140,36 @@ def test_ledger_scenario(spark):
     assert final == {10: ("collect", 1, 18), 20: ("idle", None, 21)}
 
 
+def test_ledger_goes_on_from_earlier_batches(spark):
+    """Subtotals go on from the fair's earlier total, also over several blocks, and
+    the earlier payments are read once, whatever is written of the outcome."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # made-up chat, payments and totals
+    script = SCRIPT[:-4] + [(18, _ts(12, 11), 10, "-5"), (19, _ts(12, 12), 10, "-6"), (20, _ts(12, 13), 10, "-7")]
+    messages = spark.createDataFrame([(s, t, c, None, x) for s, t, c, x in script], CHAT_MESSAGES)
+    markets, admins = spark.createDataFrame(FAIR, MARKETS), spark.createDataFrame([], CHAT_ADMINS)
+    msgs = ledger.ledger_messages(sessions.session_fold(messages, admins, markets))
+    known = "payment_id long, owner long, pay_market long, pay_amount long"
+    payments = spark.createDataFrame([(5, 10, 1, 40), (6, 10, 2, 7), (7, 10, 1, 9)], known).mapInArrow(counted, known)
+    voided = spark.createDataFrame([(7,)], "payment_id long")
+    totals = spark.createDataFrame([(1, 1000), (2, None), (None, 5)], "ev_market long, base long").selectExpr(
+        "ev_market", "CAST(base AS decimal(38,0)) AS base")
+    outcomes, *others = ledger._decide(msgs, 3, payments, voided, totals)
+    got = {r.seq: (r.outcome, r.subtotal) for r in outcomes.collect()}
+    assert got == {
+        11: ("recorded", 1150), 12: ("recorded", 1450), 13: ("not_owner", None),
+        14: ("voided", 1300), 15: ("not_found", None), 16: ("not_found", None),
+        17: ("recorded", 1350), 18: ("voided", 1310), 19: ("voided", -7), 20: ("not_found", None)}
+    assert [df.count() for df in others] == [3, 3, 6]
+    assert read.value == 3
+
+
 def test_ledger_payments_scenario(spark):
     messages = spark.createDataFrame(
         [(s, t, c, "seller" if c == 10 else None, x) for s, t, c, x in SCRIPT], CHAT_MESSAGES)
