@@ -205,11 +205,13 @@ def decode_documents(mails: DataFrame, pages: DataFrame, shelves: DataFrame,
     """Every report document with its routing ``status``, report-table rows and
     workbook attachments; materialized, since all parsers read it.  Only the
     bodies of report mail are decoded, by ``tasks`` tasks if given."""
-    kept = report_mail(mail_headers(mails, tasks), shelves).select("uid", "shelf_id", "layout")
-    bodies = mails.select("uid", "raw")
+    # Headers and bodies are read from the same rows and columns, so that Spark reads
+    # and moves the mail once for both if ``tasks`` is the number of shuffle partitions.
+    mails = mails.where(F.col("uid").isNotNull()).select("uid", "important", "raw")
     if tasks is not None:
-        bodies = bodies.repartition(tasks, "uid")  # the join keeps this, so mail is moved once
-    mail_docs = map_rows(bodies.join(kept, "uid"), _mail_document, DOC_SCHEMA)
+        mails = mails.repartition(tasks, "uid")
+    kept = report_mail(mail_headers(mails), shelves).select("uid", "shelf_id", "layout")
+    mail_docs = map_rows(mails.join(kept, "uid"), _mail_document, DOC_SCHEMA)
     page_docs = map_rows(pages.select("doc_id", "shelf_id", "report_date", "fetched_at", "html"),
                          _page_document, DOC_SCHEMA, tasks)
     docs = mail_docs.unionByName(page_docs).withColumn("status", _status())

@@ -160,3 +160,20 @@ def test_a_daily_report_without_rows_is_rejected(docs):
     lines, rejects = ingest.parsed_lines(empty)
     assert lines.count() == 0
     assert [(r.doc_id, r.reason) for r in rejects.collect()] == [(2, "bad_date")]
+
+
+def test_mail_is_read_once_for_headers_and_bodies(spark):
+    """Also with a made-up mail without a uid, which is left out, and one landed
+    twice, whose two headers each meet its two bodies."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(mail):
+        read.add(1)
+        return mail
+
+    landed = _mails() + [(None, *_mails()[0][1:]), _mails()[1]]
+    mails = spark.createDataFrame(spark.sparkContext.parallelize(landed, 2).map(counted), REPORT_MAILS)
+    docs = ingest.decode_documents(mails, spark.createDataFrame([], PORTAL_PAGES), spark.createDataFrame(SHOPS, SHELVES),
+                                   int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert sorted(r.doc_id for r in docs.collect()) == [1, 2, 2, 2, 2, 3, 5, 6]
+    assert read.value == len(landed)
