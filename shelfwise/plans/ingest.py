@@ -478,13 +478,16 @@ def missing_lines(lines: DataFrame, docs: DataFrame, sales: DataFrame) -> DataFr
     taken from the first document (per-shop landing order) that has it."""
     have = sales.select("shelf_id", "date").distinct()
     missing = lines.join(have, ["shelf_id", "date"], "left_anti")
-    ordered = missing.join(_doc_order(docs), ["source", "doc_id", "shelf_id"])
-    first = (ordered.groupBy("shelf_id", "date")
+    # The document is chosen from one row per document and day, not from the lines.
+    reported = (missing.select("source", "doc_id", "shelf_id", "date").distinct()
+                .join(_doc_order(docs), ["source", "doc_id", "shelf_id"]))
+    first = (reported.groupBy("shelf_id", "date")
              .agg(F.min(F.struct("source", "ord_ts", "doc_id")).alias("_first")))
-    return (ordered.join(first, ["shelf_id", "date"])
-            .where((F.col("source") == F.col("_first.source"))
-                   & (F.col("doc_id") == F.col("_first.doc_id")))
-            .select(*LINE_COLUMNS))
+    chosen = (reported.join(first, ["shelf_id", "date"])
+              .where((F.col("source") == F.col("_first.source"))
+                     & (F.col("doc_id") == F.col("_first.doc_id")))
+              .select("source", "doc_id", "shelf_id", "date"))
+    return missing.join(chosen, ["source", "doc_id", "shelf_id", "date"]).select(*LINE_COLUMNS)
 
 
 def missing_report_days(shelves: DataFrame, pages: DataFrame, as_of: dt.date,

@@ -1,6 +1,7 @@
 """Report ingestion by round trip: known lines rendered as documents come back."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -177,3 +178,25 @@ def test_mail_is_read_once_for_headers_and_bodies(spark):
                                    int(spark.conf.get("spark.sql.shuffle.partitions")))
     assert sorted(r.doc_id for r in docs.collect()) == [1, 2, 2, 2, 2, 3, 5, 6]
     assert read.value == len(landed)
+
+
+def test_missing_lines_are_moved_once(spark, capsys):
+    """A shop day comes from its first document.  A document landed twice gives its
+    lines twice; lines without a shop or day are left out."""
+    first, second = dt.date(2025, 7, 1), dt.date(2025, 7, 2)
+    lines = spark.createDataFrame(
+        [("mail", doc, pos, shop, "Pin", 1, Decimal("2.00"), day) for doc, pos, shop, day in [
+            (1, 0, 1, first), (1, 1, 1, first), (2, 0, 1, first), (2, 1, 1, second), (2, 2, 1, None), (3, 0, None, first)]],
+        "source string, doc_id long, pos int, shelf_id long, name string, count long, revenue decimal(18,2), date date")
+    docs = spark.createDataFrame([("mail", 1, 1, None), ("mail", 2, 1, None), ("mail", 2, 1, None), ("mail", 3, None, None)],
+                                 "source string, doc_id long, shelf_id long, ord_ts timestamp_ntz")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ingest.missing_lines(lines, docs, spark.createDataFrame([], SHELF_SALES).where(F.lit(False)))
+        found.explain("formatted")
+        assert sorted((r.doc_id, r.pos) for r in found.collect()) == [(1, 0), (1, 1), (2, 1), (2, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[.*revenue#", capsys.readouterr().out)
+    assert len(moved) == 1
